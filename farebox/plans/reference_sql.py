@@ -86,9 +86,11 @@ def _service_ctes(name: str) -> str:
         others = ", ".join(f'd."{c}"' for c in [BATCH] + keep if c != rc)
         cond = " AND ".join(f'"{c}" > 0' for c in s.positive)
         ctes.append(
-            f"{name}_f AS (SELECT {others}, coalesce(d.{rc}, m.mode) AS {rc} "
-            f"FROM {name}_d d LEFT JOIN {name}_m m USING ({BATCH}) WHERE {cond})"
+            f"{name}_fill AS (SELECT {others}, coalesce(d.{rc}, m.mode) AS {rc}, "
+            f"(d.{rc} IS NULL AND m.mode IS NOT NULL) AS filled "
+            f"FROM {name}_d d LEFT JOIN {name}_m m USING ({BATCH}))"
         )
+        ctes.append(f"{name}_f AS (SELECT * FROM {name}_fill WHERE {cond})")
     else:
         ctes.append(f"{name}_f AS (SELECT * FROM {name}_d)")
     p, d = f'"{s.pickup}"', f'"{s.dropoff}"'

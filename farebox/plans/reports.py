@@ -343,7 +343,7 @@ def run_month_over_month_growth(spark: SparkSession, source_dir: str) -> DataFra
 # ---- the same reports in SQL, as an independent check ----------------------------------------
 
 _C = CURATED_TRIPS_SQL
-_TAXI_C = "(SELECT 'green' AS service, * FROM green_c UNION ALL SELECT 'yellow', * FROM yellow_c)"
+_TAXI_C = "(SELECT 'green' AS service, * FROM green_c UNION ALL BY NAME SELECT 'yellow' AS service, * FROM yellow_c)"
 _CENTS = "CAST(sum(CAST(round({x} * 100) AS BIGINT)) AS DOUBLE) / 100"
 
 HOURLY_PICKUPS_SQL = _C + (
@@ -357,9 +357,9 @@ ZONE_HOUR_HEATMAP_SQL = _C + (
     "FROM all_c GROUP BY 1, 2"
 )
 PEAK_HOUR_BY_WEEKDAY_SQL = _C + (
-    "SELECT day, hour, trips FROM (SELECT day_of_week AS day, CAST(hour(pickup_time) AS INTEGER) AS hour, "
-    "count(*) AS trips, row_number() OVER (PARTITION BY day_of_week ORDER BY count(*) DESC, "
-    "hour(pickup_time)) AS r FROM all_c GROUP BY 1, 2) WHERE r = 1"
+    "SELECT day, hour, trips FROM (SELECT *, row_number() OVER (PARTITION BY day ORDER BY trips DESC, "
+    "hour) AS r FROM (SELECT day_of_week AS day, CAST(hour(pickup_time) AS INTEGER) AS hour, "
+    "count(*) AS trips FROM all_c GROUP BY 1, 2)) WHERE r = 1"
 )
 PICKUP_ZONE_RANKING_SQL = _C + (
     "SELECT z.Zone AS zo, count(*) AS trips, CAST(row_number() OVER (ORDER BY count(*) DESC, "
