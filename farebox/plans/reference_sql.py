@@ -49,7 +49,7 @@ def _typed(col: str, kind: str) -> str:
     raise ValueError(kind)
 
 
-def _season(p: str, d: str) -> str:
+def season_sql(p: str, d: str) -> str:
     whens = []
     for first, last, label in SEASON_WINDOWS:
         lo, hi = f"TIMESTAMP '{first} 00:00:00'", f"TIMESTAMP '{last} 23:59:59'"
@@ -57,12 +57,12 @@ def _season(p: str, d: str) -> str:
     return "CASE " + " ".join(whens) + f" ELSE '{NO_SEASON}' END"
 
 
-def _period(h: str) -> str:
+def period_sql(h: str) -> str:
     whens = " ".join(f"WHEN {h} BETWEEN {a} AND {b} THEN '{label}'" for a, b, label in DAY_PERIODS)
     return f"CASE {whens} ELSE '{LATE_NIGHT}' END"
 
 
-def _dayname(d: str) -> str:
+def dayname_sql(d: str) -> str:
     whens = " ".join(f"WHEN {d} = {i} THEN '{n}'" for i, n in enumerate(WEEKDAY_NAMES))
     return f"CASE {whens} ELSE '{INVALID_DAY}' END"
 
@@ -95,13 +95,13 @@ def _service_ctes(name: str) -> str:
         ctes.append(f"{name}_f AS (SELECT * FROM {name}_d)")
     p, d = f'"{s.pickup}"', f'"{s.dropoff}"'
     features = {
-        "season": _season(p, d),
+        "season": season_sql(p, d),
         "hour_of_day": f"CAST(hour({p}) AS VARCHAR)",
         "dropoff_hour": f"CAST(hour({d}) AS VARCHAR)",
         "pickup_day": f"CAST(isodow({p}) - 1 AS VARCHAR)",
-        "pickup_timeofday": _period(f"hour({p})"),
-        "dropoff_timeofday": _period(f"hour({d})"),
-        "day_of_week": _dayname(f"(isodow({p}) - 1)"),
+        "pickup_timeofday": period_sql(f"hour({p})"),
+        "dropoff_timeofday": period_sql(f"hour({d})"),
+        "day_of_week": dayname_sql(f"(isodow({p}) - 1)"),
     }
     inverse = {s.stored_name(c): c for c in keep}
     out = []

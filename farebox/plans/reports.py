@@ -447,8 +447,8 @@ ROLLING_7DAY_TRIPS_SQL = _C + (
 )
 MONTH_OVER_MONTH_GROWTH_SQL = _C + (
     "SELECT m.service, m.month, m.trips, p.trips AS prev_trips, (m.trips - p.trips) / p.trips AS growth "
-    "FROM (SELECT service, CAST(substr(source_file, length(source_file) - 8, 2) AS INTEGER) AS month, "
+    "FROM (SELECT service, CAST(regexp_extract(source_file, '_([0-9]{4})-([0-9]{2})[.]', 2) AS INTEGER) AS month, "
     "count(*) AS trips FROM all_c GROUP BY 1, 2) m LEFT JOIN (SELECT service, "
-    "CAST(substr(source_file, length(source_file) - 8, 2) AS INTEGER) AS month, count(*) AS trips "
+    "CAST(regexp_extract(source_file, '_([0-9]{4})-([0-9]{2})[.]', 2) AS INTEGER) AS month, count(*) AS trips "
     "FROM all_c GROUP BY 1, 2) p ON m.service = p.service AND p.month = m.month - 1"
 )
