@@ -12,6 +12,8 @@ never leave the JVM. The reading rule:
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,57 +22,91 @@ from farebox.specs import AMOUNT, MISSING_TOKENS, TEXT, TIME, WHOLE
 WHOLE_PATTERN = r"^-?[0-9]+(\.0*)?$"
 TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
+# Expressions are written as Spark SQL text and turned into a Column with one call, which keeps
+# plan building fast for wide records; the text is built once per (column, kind).
 
-def present(text: Column) -> Column:
-    """The text itself, or NULL when it is one of the missing-value tokens."""
-    return F.when(~text.isin(*MISSING_TOKENS), text)
+_TOKENS_SQL = ", ".join("'" + t.replace("'", "''") + "'" for t in MISSING_TOKENS)
+_TYPES = {TEXT: "STRING", WHOLE: "BIGINT", AMOUNT: "DOUBLE", TIME: "TIMESTAMP_NTZ"}
 
 
-def _bad_whole(text: Column) -> Column:
-    return ~text.rlike(WHOLE_PATTERN)
+def _quote(column: str) -> str:
+    return "`" + column.replace("`", "``") + "`"
 
 
-def _bad_amount(text: Column) -> Column:
-    return text.try_cast("double").isNull()
+def _sql_string(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _bad_time(text: Column) -> Column:
-    return ~text.rlike(TIME_PATTERN) | text.try_cast("timestamp_ntz").isNull()
+_MISSING_ARRAY = f"array({_TOKENS_SQL})"
 
 
-_BAD = {WHOLE: _bad_whole, AMOUNT: _bad_amount, TIME: _bad_time}
+def _missing_sql(column: str) -> str:
+    c = _quote(column)
+    return f"({c} IS NULL OR array_contains({_MISSING_ARRAY}, {c}))"
 
 
-def is_bad(text: Column, kind: str) -> Column:
-    """True when the field is present but cannot be typed as ``kind``."""
+@lru_cache(maxsize=None)
+def present_sql(column: str) -> str:
+    return f"CASE WHEN {_missing_sql(column)} THEN NULL ELSE {_quote(column)} END"
+
+
+@lru_cache(maxsize=None)
+def _checked_sql(column: str, kind: str) -> str:
+    """The typed value of present text, or NULL when the text cannot be typed."""
+    c = _quote(column)
+    if kind == WHOLE:
+        return f"CASE WHEN {c} RLIKE {_sql_string(WHOLE_PATTERN)} THEN CAST(substring_index({c}, '.', 1) AS BIGINT) END"
+    if kind == AMOUNT:
+        return f"TRY_CAST({c} AS DOUBLE)"
+    if kind == TIME:
+        return f"CASE WHEN {c} RLIKE {_sql_string(TIME_PATTERN)} THEN TRY_CAST({c} AS TIMESTAMP_NTZ) END"
+    raise ValueError(f"unknown field kind {kind!r}")
+
+
+@lru_cache(maxsize=None)
+def typed_sql(column: str, kind: str) -> str:
+    """SQL of :func:`typed`."""
+    c = _quote(column)
     if kind == TEXT:
-        return F.lit(False)
-    value = present(text)
-    return F.coalesce(value.isNotNull() & _BAD[kind](value), F.lit(False))
+        return present_sql(column)
+    message = _sql_string(f"cannot read {column} as {kind}: text is not {kind}")
+    return (
+        f"CASE WHEN {_missing_sql(column)} THEN CAST(NULL AS {_TYPES[kind]}) "
+        f"ELSE coalesce({_checked_sql(column, kind)}, CAST(raise_error({message}) AS {_TYPES[kind]})) END"
+    )
+
+
+@lru_cache(maxsize=None)
+def bad_sql(column: str, kind: str) -> str:
+    """SQL of :func:`is_bad`."""
+    if kind == TEXT:
+        return "false"
+    return f"(NOT {_missing_sql(column)} AND {_checked_sql(column, kind)} IS NULL)"
+
 
+def present(text: Column | str) -> Column:
+    """The text itself, or NULL when it is one of the missing-value tokens (by column name)."""
+    return F.expr(present_sql(_name(text)))
 
-def typed(text: Column, kind: str, column: str) -> Column:
+
+def is_bad(text: Column | str, kind: str) -> Column:
+    """True when the field is present but cannot be typed as ``kind``."""
+    return F.expr(bad_sql(_name(text), kind))
+
+
+def typed(text: Column | str, kind: str, column: str | None = None) -> Column:
     """Type one raw field; untypable present text raises an error naming the column.
 
     The expression is kept small on purpose: a wide record has a couple of dozen fields, and the
     generated code for all of them must stay under the JIT's method-size limit.
     """
-    value = present(text)
-    if kind == TEXT:
-        return value
-    if kind == WHOLE:
-        parsed = F.substring_index(value, ".", 1).cast("bigint")
-        ok = value.rlike(WHOLE_PATTERN)
-    elif kind == AMOUNT:
-        parsed = value.try_cast("double")
-        ok = parsed.isNotNull()
-    elif kind == TIME:
-        parsed = value.try_cast("timestamp_ntz")
-        ok = value.rlike(TIME_PATTERN) & parsed.isNotNull()
-    else:
-        raise ValueError(f"unknown field kind {kind!r}")
-    failure = F.raise_error(F.lit(f"cannot read {column} as {kind}: text is not {kind}"))
-    return F.when(value.isNull() | ok, parsed).otherwise(failure.cast(parsed_type(kind)))
+    return F.expr(typed_sql(column or _name(text), kind))
+
+
+def _name(text: Column | str) -> str:
+    if isinstance(text, str):
+        return text
+    raise TypeError("pass the raw column name")
 
 
 def parsed_type(kind: str) -> str:

@@ -1,12 +1,17 @@
-"""The seven time features stored on every curated trip, as native Column expressions.
+"""The seven time features stored on every curated trip, as native Spark expressions.
 
 Inputs are ``timestamp_ntz`` columns, so hour and weekday are wall-clock values that no session
 time zone or daylight-saving change can move. A missing time gives season '0', NULL hours and
 weekday number, period 'Late night' and day name 'Invalid Day'.
+
+Expressions are written as Spark SQL text (one call per Column when a plan is built) and take
+column names.
 """
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,70 +25,69 @@ from farebox.specs import (
 )
 
 
-def _window_bounds(first_day: str, last_day: str) -> tuple[Column, Column]:
-    lo = F.lit(f"{first_day} 00:00:00").cast("timestamp_ntz")
-    hi = F.lit(f"{last_day} 23:59:59").cast("timestamp_ntz")
-    return lo, hi
-
+def _q(column: str) -> str:
+    return "`" + column.replace("`", "``") + "`"
 
-def within_window(pickup: Column, dropoff: Column, first_day: str, last_day: str) -> Column:
-    """True when both trip ends lie in the inclusive window."""
-    lo, hi = _window_bounds(first_day, last_day)
-    return pickup.between(lo, hi) & dropoff.between(lo, hi)
 
+def _bounds(first_day: str, last_day: str) -> tuple[str, str]:
+    return f"TIMESTAMP_NTZ '{first_day} 00:00:00'", f"TIMESTAMP_NTZ '{last_day} 23:59:59'"
 
-def in_any_window(ts: Column, windows=SEASON_WINDOWS) -> Column:
-    """True when one timestamp lies in some season window."""
-    out = F.lit(False)
-    for first_day, last_day, _ in windows:
-        lo, hi = _window_bounds(first_day, last_day)
-        out = out | F.coalesce(ts.between(lo, hi), F.lit(False))
-    return out
 
-
-def season(pickup: Column, dropoff: Column, windows=SEASON_WINDOWS, fallback: str = NO_SEASON) -> Column:
-    """Label of the first window holding both ends, else ``fallback``."""
-    expr = None
+@lru_cache(maxsize=None)
+def season_sql(pickup: str, dropoff: str, windows=SEASON_WINDOWS, fallback: str = NO_SEASON) -> str:
+    """Label of the first window holding both ends (each inclusive), else ``fallback``."""
+    p, d = _q(pickup), _q(dropoff)
+    whens = []
     for first_day, last_day, label in windows:
-        cond = within_window(pickup, dropoff, first_day, last_day)
-        expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
-    return expr.otherwise(F.lit(fallback))
+        lo, hi = _bounds(first_day, last_day)
+        whens.append(f"WHEN {p} BETWEEN {lo} AND {hi} AND {d} BETWEEN {lo} AND {hi} THEN '{label}'")
+    return "CASE " + " ".join(whens) + f" ELSE '{fallback}' END"
 
 
-def weekday_number(ts: Column) -> Column:
-    """Weekday with Monday = 0 and Sunday = 6."""
-    return F.weekday(ts)
+@lru_cache(maxsize=None)
+def in_any_window_sql(ts: str, windows=SEASON_WINDOWS) -> str:
+    t = _q(ts)
+    parts = [f"coalesce({t} BETWEEN {lo} AND {hi}, false)" for lo, hi in (_bounds(a, b) for a, b, _ in windows)]
+    return "(" + " OR ".join(parts) + ")"
 
 
-def day_period(hour: Column) -> Column:
+@lru_cache(maxsize=None)
+def day_period_sql(hour_sql: str) -> str:
     """'Morning' 6-11, 'Afternoon' 12-15, 'Evening' 16-21, anything else (NULL too) 'Late night'."""
-    expr = None
-    for first, last, label in DAY_PERIODS:
-        cond = hour.between(first, last)
-        expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
-    return expr.otherwise(F.lit(LATE_NIGHT))
+    whens = " ".join(f"WHEN {hour_sql} BETWEEN {a} AND {b} THEN '{label}'" for a, b, label in DAY_PERIODS)
+    return f"CASE {whens} ELSE '{LATE_NIGHT}' END"
 
 
-def weekday_name(day_number: Column) -> Column:
+@lru_cache(maxsize=None)
+def weekday_name_sql(day_sql: str) -> str:
     """0-6 to 'Monday'..'Sunday'; anything else (NULL too) is 'Invalid Day'."""
-    expr = None
-    for number, name in enumerate(WEEKDAY_NAMES):
-        cond = day_number == number
-        expr = F.when(cond, F.lit(name)) if expr is None else expr.when(cond, F.lit(name))
-    return expr.otherwise(F.lit(INVALID_DAY))
-
-
-def time_features(pickup: Column, dropoff: Column) -> dict[str, Column]:
-    """The seven stored features, by stored name, in stored order."""
-    pickup_hour = F.hour(pickup)
-    dropoff_hour = F.hour(dropoff)
-    day = weekday_number(pickup)
-    return {
-        "season": season(pickup, dropoff),
-        "hour_of_day": pickup_hour.cast("string"),
-        "dropoff_hour": dropoff_hour.cast("string"),
-        "pickup_day": day.cast("string"),
-        "pickup_timeofday": day_period(pickup_hour),
-        "dropoff_timeofday": day_period(dropoff_hour),
-        "day_of_week": weekday_name(day),
-    }
+    whens = " ".join(f"WHEN {day_sql} = {i} THEN '{name}'" for i, name in enumerate(WEEKDAY_NAMES))
+    return f"CASE {whens} ELSE '{INVALID_DAY}' END"
+
+
+@lru_cache(maxsize=None)
+def time_features_sql(pickup: str, dropoff: str) -> tuple[tuple[str, str], ...]:
+    p, d = _q(pickup), _q(dropoff)
+    return (
+        ("season", season_sql(pickup, dropoff)),
+        ("hour_of_day", f"CAST(hour({p}) AS STRING)"),
+        ("dropoff_hour", f"CAST(hour({d}) AS STRING)"),
+        ("pickup_day", f"CAST(weekday({p}) AS STRING)"),
+        ("pickup_timeofday", day_period_sql(f"hour({p})")),
+        ("dropoff_timeofday", day_period_sql(f"hour({d})")),
+        ("day_of_week", weekday_name_sql(f"weekday({p})")),
+    )
+
+
+def season(pickup: str, dropoff: str) -> Column:
+    return F.expr(season_sql(pickup, dropoff))
+
+
+def in_any_window(ts: str) -> Column:
+    """True when the timestamp lies in some season window."""
+    return F.expr(in_any_window_sql(ts))
+
+
+def time_features(pickup: str, dropoff: str) -> dict[str, Column]:
+    """The seven stored features, by stored name, in stored order (weekday: Monday = 0)."""
+    return {name: F.expr(sql) for name, sql in time_features_sql(pickup, dropoff)}

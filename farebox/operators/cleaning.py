@@ -7,10 +7,13 @@ positive columns are above 0.
 
 Scale notes. Deduplication is an aggregate over every column, so Spark combines copies on the
 map side before the shuffle: a line repeated millions of times costs one row per task, and rows
-hash over all their fields, so no batch lands on one task. The mode is a two-level aggregate
-(batch, code) -> batch that shrinks to one row per batch before it is joined back; adaptive
-execution broadcasts that table once its real size is known, and falls back to a shuffle join
-otherwise. No window over a whole batch is ever used.
+hash over all their fields, so no batch lands on one task. Valid and rejected rows are
+deduplicated separately (the filter is row-level, so this changes nothing), which lets the
+main branch shuffle only valid rows while the mode reuses that same shuffle and adds only the
+rejected ones. The mode is a two-level aggregate (batch, code) -> batch that shrinks to one row
+per batch before it is joined back; adaptive execution broadcasts that table once its real
+size is known, and falls back to a shuffle join otherwise. No window over a whole batch is
+ever used.
 """
 
 from __future__ import annotations
@@ -27,20 +30,25 @@ MODE_FILLED = "rate_code_filled"
 def dedup_within_batch(typed: DataFrame) -> DataFrame:
     """Rows equal in every field (batch included) count once; NULL equals NULL.
 
-    Equal rows in different batches all stay.
+    Equal rows in different batches all stay. The row is grouped as one struct key, which
+    keeps the generated aggregation code compact for wide records.
     """
-    return typed.dropDuplicates()
+    return typed.select(F.struct(*typed.columns).alias("_row")).distinct().select("_row.*")
 
 
 def batch_mode(rows: DataFrame, column: str) -> DataFrame:
     """Most frequent non-missing value of ``column`` per batch, the smallest on a tie.
 
     Returns ``(source_file, mode, mode_count)``, one row per batch with at least one value.
+    Missing values are grouped too and ignored only when picking the best, so no filter is
+    pushed into ``rows``; that keeps ``rows`` identical to the plan the main branch runs and
+    lets Spark reuse its shuffle.
     """
-    counts = rows.where(F.col(column).isNotNull()).groupBy(BATCH, column).count()
-    best = counts.groupBy(BATCH).agg(
-        F.min(F.struct((-F.col("count")).alias("neg"), F.col(column).alias("value"))).alias("best")
+    counts = rows.groupBy(BATCH, column).count()
+    candidate = F.when(
+        F.col(column).isNotNull(), F.struct((-F.col("count")).alias("neg"), F.col(column).alias("value"))
     )
+    best = counts.groupBy(BATCH).agg(F.min(candidate).alias("best")).where(F.col("best").isNotNull())
     return best.select(
         F.col(BATCH),
         F.col("best.value").alias("mode"),
@@ -48,9 +56,12 @@ def batch_mode(rows: DataFrame, column: str) -> DataFrame:
     )
 
 
-def fill_with_batch_mode(rows: DataFrame, column: str) -> DataFrame:
-    """Replace a missing ``column`` with its batch mode; adds a flag telling which rows were filled."""
-    modes = batch_mode(rows, column).select(BATCH, "mode")
+def fill_with_batch_mode(rows: DataFrame, column: str, modes: DataFrame | None = None) -> DataFrame:
+    """Replace a missing ``column`` with its batch mode; adds a flag telling which rows were filled.
+
+    ``modes`` defaults to the modes of ``rows`` themselves.
+    """
+    modes = (modes if modes is not None else batch_mode(rows, column)).select(BATCH, "mode")
     joined = rows.join(modes, on=BATCH, how="left")
     return joined.withColumns(
         {
@@ -71,30 +82,44 @@ def positive_condition(columns) -> Column:
 def deduplicated(typed: DataFrame, service: str) -> DataFrame:
     """Typed records after per-batch deduplication, with the dropped columns removed."""
     s = spec(service)
-    rows = dedup_within_batch(typed)
+    rows = dedup_within_batch(typed.where(F.col(BATCH).isNotNull()))
     if s.dropped:
         rows = rows.drop(*s.dropped)
     return rows
 
 
-def filled(typed: DataFrame, service: str) -> DataFrame:
-    """Deduplicated rows with the rate code imputed per batch (raw column names kept)."""
+def split_by_validity(typed: DataFrame, service: str) -> tuple[DataFrame, DataFrame]:
+    """Deduplicated rows that pass the validity filter, and those that do not.
+
+    The filter is a function of the row, so deduplicating each side separately gives the same
+    rows as deduplicating first; done this way, the main branch's shuffle carries only valid
+    rows and the batch mode reuses it instead of deduplicating everything a second time.
+    """
+    s = spec(service)
+    valid = positive_condition(s.positive)
+    return deduplicated(typed.where(valid), service), deduplicated(typed.where(~valid), service)
+
+
+def filled(typed: DataFrame, service: str, keep_invalid: bool = False) -> DataFrame:
+    """Deduplicated rows with the rate code imputed per batch (raw column names kept).
+
+    Without ``keep_invalid`` only rows passing the validity filter are returned (the curated
+    rows); with it, every deduplicated row is, as the filter would see it.
+    """
     s = spec(service)
-    rows = deduplicated(typed, service)
+    if not s.positive:
+        return deduplicated(typed, service).withColumn(MODE_FILLED, F.lit(False))
+    good, bad = split_by_validity(typed, service)
+    rows = good.unionByName(bad) if keep_invalid else good
     if s.rate_code:
-        rows = fill_with_batch_mode(rows, s.rate_code)
-    else:
-        rows = rows.withColumn(MODE_FILLED, F.lit(False))
-    return rows
+        modes = batch_mode(good.unionByName(bad), s.rate_code)
+        return fill_with_batch_mode(rows, s.rate_code, modes)
+    return rows.withColumn(MODE_FILLED, F.lit(False))
 
 
 def cleaned(typed: DataFrame, service: str) -> DataFrame:
     """Rows that survive cleaning, raw names kept, with the imputation flag."""
-    s = spec(service)
-    rows = filled(typed, service)
-    if s.positive:
-        rows = rows.where(positive_condition(s.positive))
-    return rows
+    return filled(typed, service)
 
 
 def to_stored(rows: DataFrame, s: ServiceSpec, keep: tuple[str, ...] = (BATCH,)) -> DataFrame:
@@ -106,7 +131,7 @@ def to_stored(rows: DataFrame, s: ServiceSpec, keep: tuple[str, ...] = (BATCH,))
         if raw in s.text_flags:
             c = c.cast("string")
         cols[stored] = c
-    cols.update(time_features(F.col(s.pickup), F.col(s.dropoff)))
+    cols.update(time_features(s.pickup, s.dropoff))
     types = dict(s.stored)
     missing = [c for c in s.stored_columns if c not in cols]
     if missing:

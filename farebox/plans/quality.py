@@ -49,7 +49,7 @@ def missing_value_profile(raw: DataFrame, service: str) -> DataFrame:
     """Per batch and raw column: lines, and fields that are NULL or a missing-value token."""
     cols = spec(service).raw_columns
     sums = raw.groupBy(BATCH).agg(
-        F.count(F.lit(1)).alias("lines"), *[count_if(present(F.col(c)).isNull()).alias(c) for c in cols]
+        F.count(F.lit(1)).alias("lines"), *[count_if(present(c).isNull()).alias(c) for c in cols]
     )
     long = sums.unpivot([BATCH, "lines"], cols, "column_name", "missing")
     return long.select(F.lit(service).alias("service"), BATCH, "column_name", "lines", "missing")
@@ -129,9 +129,7 @@ def cleaning_audit(raw: DataFrame, curated: DataFrame, service: str) -> DataFram
 def imputed_rate_codes(typed: DataFrame, service: str) -> DataFrame:
     """Per batch: curated rows, rows whose rate code was filled, rows still without one."""
     s = spec(service)
-    from farebox.operators.cleaning import positive_condition
-
-    rows = filled(typed, service).where(positive_condition(s.positive))
+    rows = filled(typed, service)
     return rows.groupBy(BATCH).agg(
         F.count(F.lit(1)).alias("curated_rows"),
         count_if(F.col(MODE_FILLED)).alias("imputed_rows"),
@@ -152,7 +150,7 @@ def rejection_reason(s) -> F.Column:
 def rejected_rows(typed: DataFrame, service: str) -> DataFrame:
     """Rows the validity filter rejects (after dedup and rate-code filling), with the reason."""
     s = spec(service)
-    rows = filled(typed, service).withColumn("reason", rejection_reason(s))
+    rows = filled(typed, service, keep_invalid=True).withColumn("reason", rejection_reason(s))
     return rows.where(F.col("reason").isNotNull()).drop(MODE_FILLED)
 
 
@@ -218,7 +216,7 @@ def negative_duration_trips(trips: DataFrame) -> DataFrame:
 
 def window_crossing_trips(trips: DataFrame) -> DataFrame:
     zero = F.col("season") == "0"
-    inside = in_any_window(F.col("pickup_time"))
+    inside = in_any_window("pickup_time")
     return trips.groupBy("service").agg(
         count_if(zero).alias("season_zero"),
         count_if(zero & inside).alias("crossing"),
@@ -438,7 +436,7 @@ def trip_time_features(spark: SparkSession, source_dir: str) -> DataFrame:
         typed = src.typed(name)
         pairs.append(typed.select(F.col(s.pickup).alias("pickup_time"), F.col(s.dropoff).alias("dropoff_time")))
     distinct = union_all(pairs).distinct()
-    feats = time_features(F.col("pickup_time"), F.col("dropoff_time"))
+    feats = time_features("pickup_time", "dropoff_time")
     return distinct.select("pickup_time", "dropoff_time", *[c.alias(n) for n, c in feats.items()])
 
 

@@ -1,0 +1,119 @@
+"""Landing raw exports: the source manifest, a parallel fetch, and the gzip CSV reader.
+
+* :func:`source_manifest` lists service x year x month exports with their file names, source
+  URLs and destinations, as a DataFrame built with ``sequence``/``explode``;
+* :func:`fetch_sources` downloads every listed file in parallel on the executors
+  (``mapInPandas``, one status row per URL) into a folder all executors can reach, and
+  :func:`require_fetched` fails the landing on any error;
+* :func:`read_export_csv` reads gzip, Latin-1 CSV exports into record rows, binding columns by
+  header name: files are grouped by their header line and each group is read with its own
+  column list, then unioned by name, so two months with reordered columns never swap fields.
+"""
+
+from __future__ import annotations
+
+import gzip
+import os
+import urllib.request
+from collections import defaultdict
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from farebox.functions.fields import batch_file_name
+from farebox.specs import BATCH
+
+STATUS_SCHEMA = "service string, file_name string, url string, dest string, ok boolean, bytes bigint, error string"
+
+
+def source_manifest(spark: SparkSession, services, years, url_base: str, dest_dir: str) -> DataFrame:
+    """One row per service-month: file name, URL (``{url_base}/{service}/{file}``) and destination."""
+    pairs = spark.createDataFrame([(s, int(y)) for s in services for y in years], "service string, year int")
+    months = pairs.withColumn("month", F.explode(F.sequence(F.lit(1), F.lit(12))))
+    name = batch_file_name(F.col("service"), F.col("year"), F.col("month"))
+    return months.select(
+        "service",
+        "year",
+        "month",
+        name.alias("file_name"),
+        F.concat_ws("/", F.lit(url_base.rstrip("/")), F.col("service"), name).alias("url"),
+        F.concat_ws("/", F.lit(dest_dir.rstrip("/")), F.col("service"), name).alias("dest"),
+    )
+
+
+def _fetch_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    chunk = 1 << 20
+    for pdf in batches:
+        out = []
+        for row in pdf.itertuples(index=False):
+            size, error = 0, None
+            partial = f"{row.dest}.partial"
+            try:
+                os.makedirs(os.path.dirname(row.dest), exist_ok=True)
+                with urllib.request.urlopen(row.url, timeout=60) as response, open(partial, "wb") as sink:
+                    status = getattr(response, "status", None)
+                    if status is not None and status != 200:
+                        raise OSError(f"status {status}")
+                    while block := response.read(chunk):
+                        sink.write(block)
+                        size += len(block)
+                os.replace(partial, row.dest)
+            except Exception as exc:  # a failed download becomes a failed status row
+                error = f"{type(exc).__name__}: {exc}"
+                if os.path.exists(partial):
+                    os.remove(partial)
+            out.append((row.service, row.file_name, row.url, row.dest, error is None, size, error))
+        yield pd.DataFrame(out, columns=["service", "file_name", "url", "dest", "ok", "bytes", "error"])
+
+
+def fetch_sources(manifest: DataFrame, parallelism: int | None = None) -> DataFrame:
+    """Download every file of the manifest in parallel; one status row per URL.
+
+    The download is written to ``<dest>.partial`` and renamed when complete, so a destination
+    file only ever holds a whole download.
+    """
+    n = parallelism or manifest.sparkSession.sparkContext.defaultParallelism
+    return manifest.repartition(n).mapInPandas(_fetch_partition, STATUS_SCHEMA)
+
+
+def require_fetched(statuses: DataFrame) -> None:
+    """Fail the landing when any URL failed."""
+    failed = statuses.where(~F.col("ok")).select("url", "error").limit(20).collect()
+    if failed:
+        listed = "; ".join(f"{r.url} ({r.error})" for r in failed)
+        raise RuntimeError(f"landing stopped: {len(failed)} or more downloads failed: {listed}")
+
+
+def _header(path: str) -> tuple[str, ...]:
+    with gzip.open(path, "rt", encoding="ISO-8859-1", newline="") as f:
+        line = f.readline().rstrip("\r\n")
+    return tuple(c.strip().strip('"') for c in line.split(","))
+
+
+def read_export_csv(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """Record rows of gzip CSV exports: ``source_file`` (the file name) plus every field as text.
+
+    Only each file's header line is read on the driver, to group files that share a column
+    order; the data itself is read by Spark, one task per gzip file.
+    """
+    groups: dict[tuple[str, ...], list[str]] = defaultdict(list)
+    for p in paths:
+        groups[_header(p)].append(p)
+    frames = []
+    for header, files in groups.items():
+        schema = ", ".join(f"`{c}` string" for c in header)
+        df = (
+            spark.read.option("header", True)
+            .option("encoding", "ISO-8859-1")
+            .option("escape", '"')
+            .option("enforceSchema", True)
+            .schema(schema)
+            .csv(files)
+        )
+        frames.append(df.select(F.col("_metadata.file_name").alias(BATCH), *[F.col(f"`{c}`") for c in header]))
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out

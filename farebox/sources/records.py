@@ -24,9 +24,29 @@ def zone_path(source_dir: str) -> str:
     return f"{source_dir.rstrip('/')}/{ZONE_TABLE}.parquet"
 
 
+def record_schema(service: str) -> str:
+    """The record table schema: the batch column and every raw field, all text."""
+    return ", ".join(f"`{c}` string" for c in [BATCH] + spec(service).raw_columns)
+
+
 def read_records(spark: SparkSession, source_dir: str, service: str) -> DataFrame:
-    """The raw record table of one service, exactly as stored (all text)."""
-    return spark.read.parquet(record_path(source_dir, service))
+    """The raw record table of one service (all text), read by column name."""
+    df = spark.read.schema(record_schema(service)).parquet(record_path(source_dir, service))
+    return spread_thin_scan(df)
+
+
+def spread_thin_scan(df: DataFrame) -> DataFrame:
+    """Hash-spread a scan over all cores when its files give fewer splits than there are cores.
+
+    A large table already has many more splits than cores and passes through untouched; a
+    small one (a few row groups) would otherwise be parsed by one or two tasks. The hash is
+    taken over every column, so it is deterministic and identical lines meet in one task,
+    where deduplication's map-side combine collapses them.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores, *[F.col(c) for c in df.columns])
 
 
 def _check_columns(raw: DataFrame, service: str) -> None:
@@ -45,7 +65,7 @@ def typed_records(raw: DataFrame, service: str) -> DataFrame:
     s = spec(service)
     return raw.select(
         F.col(BATCH),
-        *[typed(F.col(c), kind, c).alias(c) for c, kind in s.raw],
+        *[typed(c, kind).alias(c) for c, kind in s.raw],
     )
 
 
@@ -53,7 +73,7 @@ def bad_field_flags(raw: DataFrame, service: str) -> DataFrame:
     """Batch column plus one boolean per raw column: present but untypable."""
     _check_columns(raw, service)
     s = spec(service)
-    return raw.select(F.col(BATCH), *[is_bad(F.col(c), kind).alias(c) for c, kind in s.raw])
+    return raw.select(F.col(BATCH), *[is_bad(c, kind).alias(c) for c, kind in s.raw])
 
 
 def batches(raw: DataFrame, service: str) -> DataFrame:

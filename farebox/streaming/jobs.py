@@ -116,7 +116,7 @@ def _typed_exprs(service: str):
     from farebox.functions.fields import typed
 
     s = spec(service)
-    return [F.col(BATCH)] + [typed(F.col(c), kind, c) for c, kind in s.raw]
+    return [F.col(BATCH)] + [typed(c, kind) for c, kind in s.raw]
 
 
 def run_stream_dedup_records(spark: SparkSession, source_dir: str) -> DataFrame:
