@@ -69,7 +69,7 @@ def curated_counts_stream(typed: DataFrame, service: str) -> DataFrame:
     rows = typed
     if s.positive:
         rows = rows.where(positive_condition(s.positive))
-    return dedup_stream(rows.drop(*s.dropped))
+    return dedup_stream(rows).drop(*s.dropped)
 
 
 # ---- landing ---------------------------------------------------------------------------------
