@@ -21,7 +21,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farebox.functions.time_features import time_features
+from farebox.functions.time_features import time_features_sql
 from farebox.specs import BATCH, FEATURE_COLUMNS, ServiceSpec, spec
 
 MODE_FILLED = "rate_code_filled"
@@ -33,7 +33,7 @@ def dedup_within_batch(typed: DataFrame) -> DataFrame:
     Equal rows in different batches all stay. The row is grouped as one struct key, which
     keeps the generated aggregation code compact for wide records.
     """
-    return typed.select(F.struct(*typed.columns).alias("_row")).distinct().select("_row.*")
+    return typed.selectExpr("struct(*) AS _row").distinct().select("_row.*")
 
 
 def batch_mode(rows: DataFrame, column: str) -> DataFrame:
@@ -45,15 +45,11 @@ def batch_mode(rows: DataFrame, column: str) -> DataFrame:
     lets Spark reuse its shuffle.
     """
     counts = rows.groupBy(BATCH, column).count()
-    candidate = F.when(
-        F.col(column).isNotNull(), F.struct((-F.col("count")).alias("neg"), F.col(column).alias("value"))
-    )
-    best = counts.groupBy(BATCH).agg(F.min(candidate).alias("best")).where(F.col("best").isNotNull())
-    return best.select(
-        F.col(BATCH),
-        F.col("best.value").alias("mode"),
-        (-F.col("best.neg")).alias("mode_count"),
+    c = f"`{column}`"
+    best = counts.groupBy(BATCH).agg(
+        F.expr(f"min(CASE WHEN {c} IS NOT NULL THEN named_struct('neg', -`count`, 'value', {c}) END) AS best")
     )
+    return best.where("best IS NOT NULL").selectExpr(f"`{BATCH}`", "best.value AS mode", "-best.neg AS mode_count")
 
 
 def fill_with_batch_mode(rows: DataFrame, column: str, modes: DataFrame | None = None) -> DataFrame:
@@ -61,28 +57,22 @@ def fill_with_batch_mode(rows: DataFrame, column: str, modes: DataFrame | None =
 
     ``modes`` defaults to the modes of ``rows`` themselves.
     """
-    modes = (modes if modes is not None else batch_mode(rows, column)).select(BATCH, "mode")
+    modes = (modes if modes is not None else batch_mode(rows, column)).selectExpr(f"`{BATCH}`", "mode AS _mode")
     joined = rows.join(modes, on=BATCH, how="left")
-    return joined.withColumns(
-        {
-            MODE_FILLED: F.col(column).isNull() & F.col("mode").isNotNull(),
-            column: F.coalesce(F.col(column), F.col("mode")),
-        }
-    ).drop("mode")
+    c = f"`{column}`"
+    out = [f"coalesce({c}, _mode) AS {c}" if name == column else f"`{name}`" for name in rows.columns]
+    return joined.selectExpr(*out, f"({c} IS NULL AND _mode IS NOT NULL) AS {MODE_FILLED}")
 
 
 def positive_condition(columns) -> Column:
     """True when every column is present and above 0."""
-    cond = F.lit(True)
-    for c in columns:
-        cond = cond & F.coalesce(F.col(c) > 0, F.lit(False))
-    return cond
+    return F.expr(" AND ".join(f"coalesce(`{c}` > 0, false)" for c in columns))
 
 
 def deduplicated(typed: DataFrame, service: str) -> DataFrame:
     """Typed records after per-batch deduplication, with the dropped columns removed."""
     s = spec(service)
-    rows = dedup_within_batch(typed.where(F.col(BATCH).isNotNull()))
+    rows = dedup_within_batch(typed.where(f"`{BATCH}` IS NOT NULL"))
     if s.dropped:
         rows = rows.drop(*s.dropped)
     return rows
@@ -96,8 +86,8 @@ def split_by_validity(typed: DataFrame, service: str) -> tuple[DataFrame, DataFr
     rows and the batch mode reuses it instead of deduplicating everything a second time.
     """
     s = spec(service)
-    valid = positive_condition(s.positive)
-    return deduplicated(typed.where(valid), service), deduplicated(typed.where(~valid), service)
+    valid = " AND ".join(f"coalesce(`{c}` > 0, false)" for c in s.positive)
+    return deduplicated(typed.where(valid), service), deduplicated(typed.where(f"NOT ({valid})"), service)
 
 
 def filled(typed: DataFrame, service: str, keep_invalid: bool = False) -> DataFrame:
@@ -124,20 +114,16 @@ def cleaned(typed: DataFrame, service: str) -> DataFrame:
 
 def to_stored(rows: DataFrame, s: ServiceSpec, keep: tuple[str, ...] = (BATCH,)) -> DataFrame:
     """Rename to stored names, add the time features and cast to the stored schema, in order."""
-    renamed = {raw: s.stored_name(raw) for raw in s.raw_columns if raw not in s.dropped}
-    cols: dict[str, Column] = {}
-    for raw, stored in renamed.items():
-        c = F.col(raw)
-        if raw in s.text_flags:
-            c = c.cast("string")
-        cols[stored] = c
-    cols.update(time_features(s.pickup, s.dropoff))
-    types = dict(s.stored)
-    missing = [c for c in s.stored_columns if c not in cols]
+    sources: dict[str, str] = {}
+    for raw in s.raw_columns:
+        if raw not in s.dropped:
+            sources[s.stored_name(raw)] = f"`{raw}`"
+    sources.update(dict(time_features_sql(s.pickup, s.dropoff)))
+    missing = [c for c in s.stored_columns if c not in sources]
     if missing:
         raise ValueError(f"{s.name}: no source for stored columns {missing}")
-    stored = [cols[c].cast(types[c]).alias(c) for c in s.stored_columns]
-    return rows.select(*[F.col(k) for k in keep], *stored)
+    stored = [f"CAST({sources[c]} AS {t}) AS `{c}`" for c, t in s.stored]
+    return rows.selectExpr(*[f"`{k}`" for k in keep], *stored)
 
 
 def curate(typed: DataFrame, service: str, keep: tuple[str, ...] = (BATCH,)) -> DataFrame:

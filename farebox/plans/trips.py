@@ -68,16 +68,11 @@ class TripSource:
         """
         frames = []
         for name in services:
-            s = spec(name)
-            types = dict(s.stored)
-            cur = self.curated(name)
-            cols = [F.lit(name).alias("service"), F.col(BATCH)]
+            types = dict(spec(name).stored)
+            cols = [f"'{name}' AS service", f"`{BATCH}`"]
             for c in columns:
-                if c in types:
-                    cols.append(F.col(c))
-                else:
-                    cols.append(F.lit(None).cast(_type_of(c)).alias(c))
-            frames.append(cur.select(*cols))
+                cols.append(f"`{c}`" if c in types else f"CAST(NULL AS {_type_of(c)}) AS `{c}`")
+            frames.append(self.curated(name).selectExpr(*cols))
         return union_all(frames)
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.functions.fields import batch_month, batch_year, is_bad, typed
+from farebox.functions.fields import bad_sql, batch_month, batch_year, typed_sql
 from farebox.specs import BATCH, RECORD_TABLES, SERVICES, ZONE_TABLE, spec
 
 
@@ -31,22 +31,23 @@ def record_schema(service: str) -> str:
 
 def read_records(spark: SparkSession, source_dir: str, service: str) -> DataFrame:
     """The raw record table of one service (all text), read by column name."""
+    s = spec(service)
     df = spark.read.schema(record_schema(service)).parquet(record_path(source_dir, service))
-    return spread_thin_scan(df)
+    return spread_thin_scan(df, [BATCH, s.pickup, s.dropoff])
 
 
-def spread_thin_scan(df: DataFrame) -> DataFrame:
+def spread_thin_scan(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Hash-spread a scan over all cores when its files give fewer splits than there are cores.
 
     A large table already has many more splits than cores and passes through untouched; a
     small one (a few row groups) would otherwise be parsed by one or two tasks. The hash is
-    taken over every column, so it is deterministic and identical lines meet in one task,
-    where deduplication's map-side combine collapses them.
+    deterministic, and identical lines meet in one task, where deduplication's map-side
+    combine collapses them.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= cores:
         return df
-    return df.repartition(cores, *[F.col(c) for c in df.columns])
+    return df.repartition(cores, *(keys or df.columns))
 
 
 def _check_columns(raw: DataFrame, service: str) -> None:
@@ -63,17 +64,14 @@ def typed_records(raw: DataFrame, service: str) -> DataFrame:
     """
     _check_columns(raw, service)
     s = spec(service)
-    return raw.select(
-        F.col(BATCH),
-        *[typed(c, kind).alias(c) for c, kind in s.raw],
-    )
+    return raw.selectExpr(f"`{BATCH}`", *[f"{typed_sql(c, kind)} AS `{c}`" for c, kind in s.raw])
 
 
 def bad_field_flags(raw: DataFrame, service: str) -> DataFrame:
     """Batch column plus one boolean per raw column: present but untypable."""
     _check_columns(raw, service)
     s = spec(service)
-    return raw.select(F.col(BATCH), *[is_bad(c, kind).alias(c) for c, kind in s.raw])
+    return raw.selectExpr(f"`{BATCH}`", *[f"{bad_sql(c, kind)} AS `{c}`" for c, kind in s.raw])
 
 
 def batches(raw: DataFrame, service: str) -> DataFrame:
