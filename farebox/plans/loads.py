@@ -248,3 +248,21 @@ CURATE_FHV_SQL = CURATED_TRIPS_SQL + f"SELECT {_STORED['fhv']} FROM fhv_c"
 CURATE_GREEN_SQL = CURATED_TRIPS_SQL + f"SELECT {_STORED['green']} FROM green_c"
 CURATE_YELLOW_SQL = CURATED_TRIPS_SQL + f"SELECT {_STORED['yellow']} FROM yellow_c"
 LOAD_ZONES_SQL = "SELECT LocationID, Borough, Zone, service_zone FROM taxi_zones"
+
+BATCH_ROWS_SQL_TEMPLATE = (
+    "SELECT '{service}' AS service, source_file, count(*) AS num_rows FROM {service}_c GROUP BY source_file"
+)
+REPLACE_BATCHES_SQL = CURATED_TRIPS_SQL + BATCH_ROWS_SQL_TEMPLATE.format(service="yellow")
+TABLE_STATS_SQL = CURATED_TRIPS_SQL + " UNION ALL ".join(
+    f"SELECT '{spec(n).table_name}' AS table_name, count(*) AS num_rows, "
+    f"CAST({len(spec(n).stored)} AS INTEGER) AS num_columns FROM {n}_c"
+    for n in SERVICES
+)
+LOAD_SERVICES_SQL = CURATED_TRIPS_SQL + (
+    f"SELECT 'taxi' AS service, '{ZONE_TABLE_NAME}' AS table_name, count(*) AS num_rows, "
+    f"CAST({len(ZONE_COLUMNS)} AS INTEGER) AS num_columns FROM taxi_zones UNION ALL "
+    + " UNION ALL ".join(
+        f"SELECT '{n}', '{spec(n).table_name}', count(*), CAST({len(spec(n).stored)} AS INTEGER) FROM {n}_c"
+        for n in SERVICES
+    )
+)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farebox.functions.fields import money_sum
-from farebox.operators.ranking import rank_rows
+from farebox.operators.ranking import rank_rows, top_k_per_group
 from farebox.plans.reference_sql import CURATED_TRIPS_SQL
 from farebox.plans.trips import TripSource
 
@@ -211,6 +211,24 @@ def affiliated_mismatch(fhv: DataFrame) -> DataFrame:
     )
 
 
+def longest_trips(trips: DataFrame, k: int = 10) -> DataFrame:
+    """Per service, the k longest trips by distance; a top-k report, so the limit is the feature.
+
+    Each service can hold a large share of all trips, so the top-k is salted: the best k rows
+    of many sub-groups first, then the best k of those.
+    """
+    order = [
+        F.desc("distance"),
+        F.asc("pickup_time"),
+        F.asc("dropoff_time"),
+        F.asc("pickup_location_id"),
+        F.asc("dropoff_location_id"),
+    ]
+    cols = ["service", "distance", "pickup_time", "dropoff_time", "pickup_location_id", "dropoff_location_id", "total_amount"]
+    top = top_k_per_group(trips.select(*cols), ["service"], order, k)
+    return top.select("service", "rnk", *cols[1:])
+
+
 # ---- trends ----------------------------------------------------------------------------------
 
 
@@ -332,6 +350,11 @@ def run_affiliated_mismatch(spark: SparkSession, source_dir: str) -> DataFrame:
     return affiliated_mismatch(_fhv(spark, source_dir))
 
 
+def run_longest_trips(spark: SparkSession, source_dir: str) -> DataFrame:
+    cols = ["distance", "pickup_time", "dropoff_time", "pickup_location_id", "dropoff_location_id", "total_amount"]
+    return longest_trips(_trips(spark, source_dir, cols, TAXI))
+
+
 def run_rolling_7day_trips(spark: SparkSession, source_dir: str) -> DataFrame:
     return rolling_7day_trips(_trips(spark, source_dir, _TIME))
 
@@ -452,3 +475,9 @@ MONTH_OVER_MONTH_GROWTH_SQL = _C + (
     "CAST(regexp_extract(source_file, '_([0-9]{4})-([0-9]{2})[.]', 2) AS INTEGER) AS month, count(*) AS trips "
     "FROM all_c GROUP BY 1, 2) p ON m.service = p.service AND p.month = m.month - 1"
 )
+LONGEST_TRIPS_SQL = _C + (
+    "SELECT service, rnk, distance, pickup_time, dropoff_time, pickup_location_id, dropoff_location_id, "
+    "total_amount FROM (SELECT *, CAST(row_number() OVER (PARTITION BY service ORDER BY distance DESC, "
+    "pickup_time, dropoff_time, pickup_location_id NULLS FIRST, dropoff_location_id NULLS FIRST) AS INTEGER) "
+    f"AS rnk FROM {_TAXI_C}) WHERE rnk <= 10"
+)

@@ -259,3 +259,24 @@ def run_stream_curate_yellow(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     _run(query)
     return table.read().select(*spec("yellow").stored_columns)
+
+
+# ---- the final results in SQL, as an independent check --------------------------------------
+
+def _final_sql():
+    from farebox.plans.loads import CURATE_YELLOW_SQL, LAND_TRIP_FILES_SQL
+    from farebox.plans.reference_sql import CURATED_TRIPS_SQL
+
+    hourly = CURATED_TRIPS_SQL + (
+        "SELECT service, date_trunc('hour', pickup_time) AS window_start, count(*) AS trips "
+        "FROM all_c GROUP BY 1, 2"
+    )
+    revenue = CURATED_TRIPS_SQL + (
+        "SELECT z.Zone AS zo, CAST(sum(CAST(round(t.total_amount * 100) AS BIGINT)) AS DOUBLE) / 100 AS total "
+        "FROM all_c t JOIN taxi_zones z ON t.dropoff_location_id = z.LocationID "
+        "WHERE t.service IN ('green', 'yellow') GROUP BY z.Zone"
+    )
+    return LAND_TRIP_FILES_SQL, CURATE_YELLOW_SQL, hourly, revenue
+
+
+STREAM_LAND_NEW_FILES_SQL, STREAM_CURATE_YELLOW_SQL, STREAM_HOURLY_PICKUPS_SQL, STREAM_ZONE_REVENUE_SQL = _final_sql()

@@ -58,3 +58,18 @@ def test_preview_is_first_five_by_text(spark, odd):
         for i, line in enumerate(lines[:5], start=1):
             assert got[("yellow", batch, i)] == tuple(line)
     assert sum(1 for k in got if k[0] == "yellow") == sum(min(5, len(v)) for v in by_batch.values())
+
+
+def test_load_jobs_match_sql(spark, odd):
+    from farebox.streaming import jobs
+
+    for job, sql in (
+        (loads.run_load_services, loads.LOAD_SERVICES_SQL),
+        (loads.run_replace_batches, loads.REPLACE_BATCHES_SQL),
+        (loads.run_table_stats, loads.TABLE_STATS_SQL),
+        (jobs.run_stream_land_new_files, jobs.STREAM_LAND_NEW_FILES_SQL),
+        (jobs.run_stream_curate_yellow, jobs.STREAM_CURATE_YELLOW_SQL),
+        (jobs.run_stream_hourly_pickups, jobs.STREAM_HOURLY_PICKUPS_SQL),
+        (jobs.run_stream_zone_revenue, jobs.STREAM_ZONE_REVENUE_SQL),
+    ):
+        check_against_sql(job(spark, odd), odd, sql)

@@ -27,6 +27,7 @@ CASES = [
     (r.run_base_activity, r.BASE_ACTIVITY_SQL),
     (r.run_shared_ride_share, r.SHARED_RIDE_SHARE_SQL),
     (r.run_affiliated_mismatch, r.AFFILIATED_MISMATCH_SQL),
+    (r.run_longest_trips, r.LONGEST_TRIPS_SQL),
     (r.run_rolling_7day_trips, r.ROLLING_7DAY_TRIPS_SQL),
     (r.run_month_over_month_growth, r.MONTH_OVER_MONTH_GROWTH_SQL),
 ]
