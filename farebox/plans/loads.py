@@ -10,7 +10,7 @@ repeated or resumed after a crash and always end with each batch present exactly
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +19,7 @@ from farebox.functions.fields import batch_month, batch_year
 from farebox.operators.cleaning import curate
 from farebox.operators.tables import BatchTable
 from farebox.plans.quality import cleaning_audit, quarantine_counts, rejected_rows
-from farebox.plans.reference_sql import CURATED_TRIPS_SQL
+from farebox.plans.curated_trips_sql import CURATED_TRIPS_SQL
 from farebox.plans.trips import TripSource, union_all
 from farebox.session import run_dir
 from farebox.sources.records import read_records, typed_records
@@ -52,6 +52,7 @@ class LoadResult:
     service: str
     table: BatchTable
     loaded: list[str]
+    rejected: list[str] = field(default_factory=list)
 
 
 def load_service(
@@ -62,22 +63,33 @@ def load_service(
     batches: list[str] | None = None,
     resume: bool = False,
     batches_per_job: int | None = None,
+    validate: bool = False,
 ) -> LoadResult:
     """Curate ``batches`` (default: all) of a service's records into its stored table.
 
     Each loaded batch replaces that batch's rows. With ``resume``, batches already committed
-    are skipped, which completes a load that was stopped part way.
+    are skipped, which completes a load that was stopped part way. With ``validate``, every
+    batch is first checked for fields that cannot be typed (one aggregate pass); a batch that
+    fails is not loaded and is listed in ``rejected``, while the others load. Without it, an
+    untypable field fails the whole job.
     """
     table = service_table(spark, root, service)
     wanted = sorted(set(batches)) if batches is not None else batch_names(raw)
     if resume:
         done = table.committed_batches()
         wanted = [b for b in wanted if b not in done]
+    rejected: list[str] = []
+    if validate and wanted:
+        from farebox.plans.quality import conform_check
+
+        report = conform_check(raw.where(F.col(BATCH).isin(wanted)), service)
+        rejected = sorted(r[0] for r in report.where(~F.col("passed")).select(BATCH).collect())
+        wanted = [b for b in wanted if b not in rejected]
     loaded: list[str] = []
     for group in _groups(wanted, batches_per_job):
         rows = curate(typed_records(raw.where(F.col(BATCH).isin(group)), service), service)
         loaded += table.write_batches(rows, group)
-    return LoadResult(service, table, loaded)
+    return LoadResult(service, table, loaded, rejected)
 
 
 def load_zones(spark: SparkSession, zones: DataFrame, root: str) -> DataFrame:

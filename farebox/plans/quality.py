@@ -17,7 +17,7 @@ from farebox.functions.fields import batch_month, batch_year, present
 from farebox.functions.time_features import in_any_window
 from farebox.operators.cleaning import MODE_FILLED, batch_mode, deduplicated, filled
 from farebox.operators.ranking import top_k_per_group
-from farebox.plans.reference_sql import CURATED_TRIPS_SQL
+from farebox.plans.curated_trips_sql import CURATED_TRIPS_SQL
 from farebox.plans.trips import TripSource, union_all
 from farebox.sources.records import bad_field_flags
 from farebox.specs import BATCH, SEASON_WINDOWS, SERVICES, spec
@@ -445,7 +445,7 @@ def run_trip_time_features(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _time_sql() -> str:
-    from farebox.plans.reference_sql import dayname_sql, period_sql, season_sql
+    from farebox.plans.curated_trips_sql import dayname_sql, period_sql, season_sql
 
     p, d = "pickup_time", "dropoff_time"
     feats = (
@@ -463,3 +463,50 @@ def _time_sql() -> str:
 
 
 TRIP_TIME_FEATURES_SQL = _time_sql()
+
+
+def _conform_sql() -> str:
+    whole = r"^-?[0-9]+(\.0*)?$"
+    time_re = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+    parts = []
+    for name in SERVICES:
+        checks = []
+        for c, kind in spec(name).raw:
+            present = f'("{c}" IS NOT NULL AND "{c}" NOT IN {_TOKENS})'
+            if kind == "whole":
+                checks.append(f"({present} AND NOT regexp_full_match(\"{c}\", '{whole}'))")
+            elif kind == "amount":
+                checks.append(f'({present} AND TRY_CAST("{c}" AS DOUBLE) IS NULL)')
+            elif kind == "time":
+                checks.append(
+                    f"({present} AND (NOT regexp_full_match(\"{c}\", '{time_re}') OR "
+                    f'TRY_CAST("{c}" AS TIMESTAMP) IS NULL))'
+                )
+        bad = " OR ".join(checks)
+        parts.append(
+            f"SELECT '{name}' AS service, source_file, count(*) AS lines, count(*) FILTER (WHERE {bad}) AS bad_lines, "
+            f"count(*) FILTER (WHERE {bad}) = 0 AS passed FROM {name}_trip_records GROUP BY source_file"
+        )
+    return " UNION ALL ".join(parts)
+
+
+CONFORM_CHECK_SQL = _conform_sql()
+
+
+def _preview_sql() -> str:
+    parts = []
+    for name in SERVICES:
+        s = spec(name)
+        pu = next(c for c in s.raw_columns if c.lower().startswith("pulocation"))
+        do = next(c for c in s.raw_columns if c.lower().startswith("dolocation"))
+        parts.append(
+            f"SELECT '{name}' AS service, source_file, CAST(row_number() OVER (PARTITION BY source_file ORDER BY "
+            f'"{s.pickup}" NULLS FIRST, "{s.dropoff}" NULLS FIRST, "{pu}" NULLS FIRST, "{do}" NULLS FIRST) AS INTEGER) '
+            f'AS position, "{s.pickup}" AS pickup, "{s.dropoff}" AS dropoff, "{pu}" AS pickup_location, '
+            f'"{do}" AS dropoff_location FROM {name}_trip_records'
+        )
+    union = " UNION ALL ".join(parts)
+    return f"SELECT * FROM ({union}) WHERE position <= 5"
+
+
+PREVIEW_BATCH_ROWS_SQL = _preview_sql()

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from farebox.functions.fields import money_sum
 from farebox.operators.ranking import rank_rows
-from farebox.plans.reference_sql import CURATED_TRIPS_SQL
+from farebox.plans.curated_trips_sql import CURATED_TRIPS_SQL
 from farebox.plans.trips import TripSource
 
 TAXI_SERVICES = ("green", "yellow")

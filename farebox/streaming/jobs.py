@@ -265,7 +265,7 @@ def run_stream_curate_yellow(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _final_sql():
     from farebox.plans.loads import CURATE_YELLOW_SQL, LAND_TRIP_FILES_SQL
-    from farebox.plans.reference_sql import CURATED_TRIPS_SQL
+    from farebox.plans.curated_trips_sql import CURATED_TRIPS_SQL
 
     hourly = CURATED_TRIPS_SQL + (
         "SELECT service, date_trunc('hour', pickup_time) AS window_start, count(*) AS trips "

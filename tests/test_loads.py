@@ -104,3 +104,31 @@ def test_fetch_records_status_and_fails_on_error(spark):
     assert sorted(os.listdir(f"{dest}/green")) == sorted(ok)
     with pytest.raises(RuntimeError, match="downloads failed"):
         require_fetched(statuses)
+
+
+def test_validation_stops_only_failing_batches(spark):
+    # made-up lines: March has a rate code that is not a whole number and a fare that is no number
+    from farebox.plans.quality import conform_check
+    from farebox.specs import spec
+
+    cols = ["source_file"] + spec("yellow").raw_columns
+    good = ["1", "2019-02-01 10:00:00", "2019-02-01 10:10:00", "1", "1.5", "1", "N", "4", "5", "1",
+            "7.5", "0", "0.5", "1", "0", "0.3", "9.3", "NA"]
+    bad_rate = list(good)
+    bad_rate[5] = "1.5"
+    bad_fare = list(good)
+    bad_fare[10] = "abc"
+    bad_time = list(good)
+    bad_time[1] = "2019-13-01 00:00:00"
+    rows = [("yellow_tripdata_2019-02.csv.gz", *good), ("yellow_tripdata_2019-03.csv.gz", *good),
+            ("yellow_tripdata_2019-03.csv.gz", *bad_rate), ("yellow_tripdata_2019-03.csv.gz", *bad_fare),
+            ("yellow_tripdata_2019-04.csv.gz", *bad_time)]
+    raw = spark.createDataFrame(rows, ", ".join(f"`{c}` string" for c in cols))
+    report = {r.source_file[-9:-7]: (r.lines, r.bad_lines, r.passed) for r in conform_check(raw, "yellow").collect()}
+    assert report == {"02": (1, 0, True), "03": (3, 2, False), "04": (1, 1, False)}
+    root = tempfile.mkdtemp(prefix="farebox-validate-")
+    result = load_service(spark, raw, "yellow", root, validate=True)
+    assert result.loaded == ["yellow_tripdata_2019-02.csv.gz"]
+    assert result.rejected == ["yellow_tripdata_2019-03.csv.gz", "yellow_tripdata_2019-04.csv.gz"]
+    with pytest.raises(Exception, match="RatecodeID|fare_amount"):
+        load_service(spark, raw, "yellow", tempfile.mkdtemp(prefix="farebox-strict-"))

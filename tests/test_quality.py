@@ -8,6 +8,8 @@ from conftest import check_against_sql
 
 CASES = [
     (quality.run_list_batches, quality.LIST_BATCHES_SQL),
+    (quality.run_conform_check, quality.CONFORM_CHECK_SQL),
+    (quality.run_preview_batch_rows, quality.PREVIEW_BATCH_ROWS_SQL),
     (quality.run_missing_value_profile, quality.MISSING_VALUE_PROFILE_SQL),
     (quality.run_repeated_lines, quality.REPEATED_LINES_SQL),
     (quality.run_batch_rate_code_mode, quality.BATCH_RATE_CODE_MODE_SQL),
