@@ -112,13 +112,35 @@ def cleaned(typed: DataFrame, service: str) -> DataFrame:
     return filled(typed, service)
 
 
-def to_stored(rows: DataFrame, s: ServiceSpec, keep: tuple[str, ...] = (BATCH,)) -> DataFrame:
-    """Rename to stored names, add the time features and cast to the stored schema, in order."""
+# Stored values of the older loader layout, kept for tables that must match it (see ``compat``):
+# a missing base number was stored as the text 'None', a missing shared-ride flag as 'nan', and
+# a present flag as float text such as '1.0'.
+COMPAT_MISSING_TEXT = "None"
+COMPAT_MISSING_FLAG = "nan"
+
+
+def to_stored(
+    rows: DataFrame, s: ServiceSpec, keep: tuple[str, ...] = (BATCH,), compat: bool = False
+) -> DataFrame:
+    """Rename to stored names, add the time features and cast to the stored schema, in order.
+
+    With ``compat``, values are stored the way the older loader layout stored them:
+    ``dropoff_timeofday`` holds the dropoff hour, missing text fields hold 'None', and the
+    whole-number flags stored as text hold float text ('1.0') or 'nan'.
+    """
     sources: dict[str, str] = {}
     for raw in s.raw_columns:
-        if raw not in s.dropped:
-            sources[s.stored_name(raw)] = f"`{raw}`"
+        if raw in s.dropped:
+            continue
+        expr = f"`{raw}`"
+        if compat and raw in s.text_flags:
+            expr = f"coalesce(CAST(CAST({expr} AS DOUBLE) AS STRING), '{COMPAT_MISSING_FLAG}')"
+        elif compat and s.kind(raw) == "text" and s.name == "fhv":
+            expr = f"coalesce({expr}, '{COMPAT_MISSING_TEXT}')"
+        sources[s.stored_name(raw)] = expr
     sources.update(dict(time_features_sql(s.pickup, s.dropoff)))
+    if compat:
+        sources["dropoff_timeofday"] = sources["dropoff_hour"]
     missing = [c for c in s.stored_columns if c not in sources]
     if missing:
         raise ValueError(f"{s.name}: no source for stored columns {missing}")
@@ -126,9 +148,14 @@ def to_stored(rows: DataFrame, s: ServiceSpec, keep: tuple[str, ...] = (BATCH,))
     return rows.selectExpr(*[f"`{k}`" for k in keep], *stored)
 
 
-def curate(typed: DataFrame, service: str, keep: tuple[str, ...] = (BATCH,)) -> DataFrame:
+def drop_incomplete(rows: DataFrame) -> DataFrame:
+    """Rows with no missing value in any column. Not part of curation, which keeps such rows."""
+    return rows.na.drop("any")
+
+
+def curate(typed: DataFrame, service: str, keep: tuple[str, ...] = (BATCH,), compat: bool = False) -> DataFrame:
     """Curated trips of one service: the batch column(s) in ``keep``, then the stored columns."""
-    return to_stored(cleaned(typed, service), spec(service), keep=keep)
+    return to_stored(cleaned(typed, service), spec(service), keep=keep, compat=compat)
 
 
 __all__ = [
@@ -138,6 +165,7 @@ __all__ = [
     "cleaned",
     "curate",
     "dedup_within_batch",
+    "drop_incomplete",
     "deduplicated",
     "fill_with_batch_mode",
     "filled",

@@ -151,3 +151,27 @@ def test_sums_exact_to_the_cent(spark):
     zones = spark.createDataFrame([(1, "A")], "LocationID bigint, Zone string")
     trips = spark.createDataFrame([(1, 0.1)] * 10 + [(1, 0.2)] * 10, "dropoff_location_id bigint, total_amount double")
     assert top_revenue_zone(trips.repartition(7), zones).first().total == 3.0
+
+
+def test_compat_stored_values(spark):
+    # made-up for-hire lines: one without flag, base numbers or locations, one shared ride
+    cols = ["source_file"] + spec("fhv").raw_columns
+    rows = [
+        ("fhv_tripdata_2019-01.csv.gz", "NA", "2019-01-01 10:00:00", "2019-01-01 12:20:00", None, "nan", None, None),
+        ("fhv_tripdata_2019-01.csv.gz", "B00001", "2019-01-01 10:00:00", "2019-01-01 10:20:00", "1.0", "2", "1", "B00001"),
+    ]
+    typed = typed_records(spark.createDataFrame(rows, ", ".join(f"`{c}` string" for c in cols)), "fhv")
+    plain = {r.sr_flag: r for r in curate(typed, "fhv").collect()}
+    assert plain[None].dispatching_base_num is None and plain[None].affiliated_base_num is None
+    assert plain["1"].dropoff_timeofday == "Morning"
+    old = {r.sr_flag: r for r in curate(typed, "fhv", compat=True).collect()}
+    assert old["nan"].dispatching_base_num == "None" and old["nan"].affiliated_base_num == "None"
+    assert old["nan"].pickup_location_id is None
+    assert old["1.0"].dropoff_timeofday == "10" and old["nan"].dropoff_timeofday == "12"
+
+
+def test_drop_incomplete_is_separate(spark):
+    from farebox.operators.cleaning import drop_incomplete
+
+    df = spark.createDataFrame([(1, None), (2, "x")], "a int, b string")
+    assert [r.a for r in drop_incomplete(df).collect()] == [2]
