@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.functions.fields import batch_month, batch_year
@@ -53,6 +53,7 @@ class LoadResult:
     table: BatchTable
     loaded: list[str]
     rejected: list[str] = field(default_factory=list)
+    rows_written: int = 0
 
 
 def load_service(
@@ -86,10 +87,13 @@ def load_service(
         rejected = sorted(r[0] for r in report.where(~F.col("passed")).select(BATCH).collect())
         wanted = [b for b in wanted if b not in rejected]
     loaded: list[str] = []
+    written = 0
     for group in _groups(wanted, batches_per_job):
         rows = curate(typed_records(raw.where(F.col(BATCH).isin(group)), service), service)
-        loaded += table.write_batches(rows, group)
-    return LoadResult(service, table, loaded, rejected)
+        totals = Observation(f"{service}_load")
+        loaded += table.write_batches(rows.observe(totals, F.count(F.lit(1)).alias("rows")), group)
+        written += int(totals.get.get("rows", 0))  # counted while writing, no extra job
+    return LoadResult(service, table, loaded, rejected, written)
 
 
 def load_zones(spark: SparkSession, zones: DataFrame, root: str) -> DataFrame:

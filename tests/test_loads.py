@@ -48,6 +48,7 @@ def test_resume_after_stop_mid_write(spark, sf001):
     got = {r.source_file: r.num_rows for r in batch_counts(done).collect()}
     assert got == curated_counts(spark, sf001, "fhv")
     assert table.read().count() == sum(got.values())
+    assert done.rows_written == sum(got[b] for b in names[4:])
 
 
 def test_unknown_service_rejected_before_any_write(spark, sf001):
