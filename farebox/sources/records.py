@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.functions.fields import bad_sql, batch_month, batch_year, typed_sql
-from farebox.specs import BATCH, RECORD_TABLES, SERVICES, ZONE_TABLE, spec
+from farebox.functions.fields import bad_sql, batch_month, batch_year, parsed_type, typed_sql
+from farebox.specs import BATCH, RECORD_TABLES, SERVICES, WHOLE, ZONE_TABLE, spec
 
 
 def record_path(source_dir: str, service: str) -> str:
@@ -95,3 +95,49 @@ def list_batches(spark: SparkSession, source_dir: str, services=SERVICES) -> Dat
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+def conform_types(df: DataFrame, service: str) -> DataFrame:
+    """Type a batch whose columns arrive as text, whole numbers or doubles, by column name.
+
+    Text is read with the field rule. A whole-number field stored as double must hold whole
+    values (anything else fails the job, naming the column) and becomes bigint. Amounts become
+    double, and time text becomes ``timestamp_ntz``.
+    """
+    s = spec(service)
+    types = dict((f.name, f.dataType.simpleString()) for f in df.schema.fields)
+    exprs = [f"`{BATCH}`"]
+    for c, kind in s.raw:
+        have = types.get(c)
+        if have is None:
+            raise ValueError(f"{service} batch lacks column {c}")
+        if have == "string":
+            exprs.append(f"{typed_sql(c, kind)} AS `{c}`")
+        elif kind == WHOLE and have in ("double", "float"):
+            message = f"'cannot read {c} as whole: value is not a whole number'"
+            exprs.append(
+                f"CASE WHEN `{c}` IS NULL OR isnan(`{c}`) THEN CAST(NULL AS BIGINT) "
+                f"WHEN `{c}` = floor(`{c}`) THEN CAST(`{c}` AS BIGINT) "
+                f"ELSE CAST(raise_error({message}) AS BIGINT) END AS `{c}`"
+            )
+        else:
+            exprs.append(f"CAST(`{c}` AS {parsed_type(kind)}) AS `{c}`")
+    return df.selectExpr(*exprs)
+
+
+def read_parquet_batches(spark: SparkSession, paths: list[str], service: str) -> DataFrame:
+    """Record rows from Parquet files written elsewhere, whose column types may differ by file.
+
+    One read over files with conflicting types fails (neither schema merging nor an explicit
+    schema reconciles bigint with double), so files are grouped by their own schema (a footer
+    read per file, so the cost follows the number of files, not their size). Each group is
+    read and typed by name, and the groups are unioned by name.
+    """
+    groups: dict[str, list[str]] = {}
+    for p in paths:
+        groups.setdefault(spark.read.parquet(p).schema.simpleString(), []).append(p)
+    frames = [conform_types(spark.read.parquet(*files), service) for files in groups.values()]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out

@@ -133,3 +133,29 @@ def test_validation_stops_only_failing_batches(spark):
     assert result.rejected == ["yellow_tripdata_2019-03.csv.gz", "yellow_tripdata_2019-04.csv.gz"]
     with pytest.raises(Exception, match="RatecodeID|fare_amount"):
         load_service(spark, raw, "yellow", tempfile.mkdtemp(prefix="farebox-strict-"))
+
+
+def test_parquet_batches_with_drifting_types(spark):
+    # made-up batches: one month stored its rate code as bigint, another as double
+    from farebox.sources.records import read_parquet_batches
+    from farebox.specs import spec
+
+    folder = tempfile.mkdtemp(prefix="farebox-drift-")
+    s = spec("green")
+    text_cols = ", ".join(f"`{c}` string" for c in ["source_file"] + s.raw_columns if c != "RatecodeID")
+
+    def month(m, rate, rate_type):
+        values = {c: None for c in s.raw_columns}
+        values.update(lpep_pickup_datetime=f"2019-0{m}-01 10:00:00", lpep_dropoff_datetime=f"2019-0{m}-01 10:10:00",
+                      trip_distance="1.0", fare_amount="5.0", PULocationID="1", DOLocationID="2")
+        row = [f"green_tripdata_2019-0{m}.csv.gz"] + [values[c] for c in s.raw_columns if c != "RatecodeID"]
+        df = spark.createDataFrame([tuple(row)], text_cols)
+        df.withColumn("RatecodeID", F.lit(rate).cast(rate_type)).write.parquet(f"{folder}/m{m}")
+        return f"{folder}/m{m}"
+
+    paths = [month(1, 1, "bigint"), month(2, 2.0, "double")]
+    rows = {r.source_file: r.RatecodeID for r in read_parquet_batches(spark, paths, "green").collect()}
+    assert rows == {"green_tripdata_2019-01.csv.gz": 1, "green_tripdata_2019-02.csv.gz": 2}
+    bad = month(3, 1.5, "double")
+    with pytest.raises(Exception, match="RatecodeID"):
+        read_parquet_batches(spark, [bad], "green").collect()
