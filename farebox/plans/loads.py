@@ -65,6 +65,7 @@ def load_service(
     resume: bool = False,
     batches_per_job: int | None = None,
     validate: bool = False,
+    if_exists: str = "replace",
 ) -> LoadResult:
     """Curate ``batches`` (default: all) of a service's records into its stored table.
 
@@ -72,9 +73,14 @@ def load_service(
     are skipped, which completes a load that was stopped part way. With ``validate``, every
     batch is first checked for fields that cannot be typed (one aggregate pass); a batch that
     fails is not loaded and is listed in ``rejected``, while the others load. Without it, an
-    untypable field fails the whole job.
+    untypable field fails the whole job. ``if_exists="fail"`` refuses to load into a table
+    that already holds committed batches; the default replaces the batches being loaded.
     """
     table = service_table(spark, root, service)
+    if if_exists not in ("replace", "fail"):
+        raise ValueError(f"if_exists must be 'replace' or 'fail', not {if_exists!r}")
+    if if_exists == "fail" and table.committed_batches():
+        raise FileExistsError(f"table {table.path} already holds committed batches")
     wanted = sorted(set(batches)) if batches is not None else batch_names(raw)
     if resume:
         done = table.committed_batches()
@@ -166,6 +172,24 @@ def land_records(spark: SparkSession, raw: DataFrame, service: str, root: str) -
     return path
 
 
+def land_service(
+    spark: SparkSession, service: str, years, url_base: str, raw_dir: str, root: str
+) -> tuple[str, DataFrame]:
+    """Fetch a service's monthly exports, check every download, and land them as typed Parquet.
+
+    Returns the landed folder and the fetch status rows (one per URL). Any failed download
+    stops the landing before anything is read.
+    """
+    from farebox.sources.fetch import fetch_sources, read_export_csv, require_fetched, source_manifest
+
+    statuses = fetch_sources(source_manifest(spark, [service], years, url_base, raw_dir))
+    rows = statuses.collect()  # one status per URL, a small bounded list
+    status_df = spark.createDataFrame(rows, statuses.schema)
+    require_fetched(status_df)
+    records = read_export_csv(spark, [r.dest for r in rows])
+    return land_records(spark, records, service, root), status_df
+
+
 def landed_lines(spark: SparkSession, path: str, service: str) -> DataFrame:
     landed = spark.read.parquet(path)
     return landed.groupBy(BATCH, "year", "month").agg(F.count(F.lit(1)).alias("lines")).select(
