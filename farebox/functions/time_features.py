@@ -91,3 +91,17 @@ def in_any_window(ts: str) -> Column:
 def time_features(pickup: str, dropoff: str) -> dict[str, Column]:
     """The seven stored features, by stored name, in stored order (weekday: Monday = 0)."""
     return {name: F.expr(sql) for name, sql in time_features_sql(pickup, dropoff)}
+
+
+def hour_start_sql(ts: str) -> str:
+    """The wall-clock hour a timestamp falls in, as ``timestamp_ntz``.
+
+    Built from its parts rather than with ``date_trunc``, which returns a session-time-zone
+    timestamp and so can move times near daylight-saving changes.
+    """
+    t = _q(ts)
+    return f"make_timestamp_ntz(year({t}), month({t}), day({t}), hour({t}), 0, 0)"
+
+
+def hour_start(ts: str) -> Column:
+    return F.expr(hour_start_sql(ts))

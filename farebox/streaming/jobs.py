@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.functions.fields import batch_month, batch_year, cents
+from farebox.functions.time_features import hour_start
 from farebox.operators.cleaning import curate, positive_condition
 from farebox.operators.tables import BatchTable
 from farebox.session import run_dir
@@ -151,7 +152,7 @@ def hourly_pickups_stream(streams: dict[str, DataFrame]) -> DataFrame:
         rows = curated_counts_stream(typed_records(records, service), service)
         s = spec(service)
         parts.append(
-            rows.select(F.lit(service).alias("service"), F.date_trunc("hour", F.col(s.pickup)).alias("window_start"))
+            rows.select(F.lit(service).alias("service"), hour_start(s.pickup).alias("window_start"))
         )
     union = parts[0]
     for p in parts[1:]:
@@ -172,7 +173,7 @@ def run_stream_hourly_pickups(spark: SparkSession, source_dir: str) -> DataFrame
         .start()
     )
     _run(query)
-    return spark.read.parquet(out).select("service", F.col("window_start").cast("timestamp_ntz"), "trips")
+    return spark.read.parquet(out).select("service", "window_start", "trips")
 
 
 def zone_revenue_stream(streams: dict[str, DataFrame], zones: DataFrame) -> DataFrame:

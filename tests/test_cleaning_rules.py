@@ -8,7 +8,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from farebox.functions.time_features import time_features
+from farebox.functions.time_features import hour_start, time_features
 from farebox.operators.cleaning import batch_mode, curate, filled
 from farebox.plans.questions import top_revenue_zone, zone_revenue_ranking
 from farebox.sources.records import typed_records
@@ -46,6 +46,8 @@ def test_time_features_edges(spark, tz):
         )
         out = df.select(*[c.alias(n) for n, c in time_features("p", "d").items()]).collect()
         assert [tuple(r) for r in out] == [tuple(c[2:]) for c in FEATURE_CASES]
+        hours = [r.h for r in df.select(hour_start("p").alias("h")).collect()]
+        assert hours[5] == T(2019, 3, 10, 2, 0) and hours[0] == T(2019, 1, 15, 11, 0)
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
 

@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from farebox.plans import learning, sketches, zone_graph
+from farebox.functions.time_features import hour_start
 from farebox.plans.reports import duration_minutes
 from farebox.plans.trips import TripSource
 
@@ -93,7 +94,7 @@ def test_demand_forecast_beats_last_week(spark, sf01):
     forecast = learning.run_demand_forecast(spark, sf01)
     assert forecast.count() == 265 * 744
     trips = src.trips(columns=["pickup_location_id", "pickup_time"])
-    hourly = trips.groupBy(F.col("pickup_location_id").alias("location_id"), F.date_trunc("hour", "pickup_time").alias("h")).count()
+    hourly = trips.groupBy(F.col("pickup_location_id").alias("location_id"), hour_start("pickup_time").alias("h")).count()
     actual = forecast.join(
         hourly.withColumnRenamed("h", "hour_start").withColumnRenamed("count", "a"), ["location_id", "hour_start"], "left"
     ).fillna(0, ["a"])
