@@ -41,19 +41,17 @@ def transition(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     return moves.unionByName(dangling.select("u", F.lit(DANGLING).cast("bigint").alias("v"), F.lit(1.0).alias("p")))
 
 
-def _step(ranks: DataFrame, moves: DataFrame, nodes: DataFrame, n: int) -> DataFrame:
-    flow = moves.join(ranks.withColumnRenamed("location_id", "u"), "u").groupBy("v").agg(
-        F.sum(F.col("p") * F.col("rank")).alias("inflow")
-    )
-    virtual = ranks.sparkSession.createDataFrame([(DANGLING,)], "v bigint")
-    everyone = nodes.select(F.col("location_id").alias("v")).unionByName(virtual)
-    full = everyone.join(flow, "v", "left").fillna(0.0, ["inflow"])
-    all_rows = Window.partitionBy()  # over N + 1 rows, one per zone
-    dangling_mass = F.sum(F.when(F.col("v") == DANGLING, F.col("inflow")).otherwise(0.0)).over(all_rows)
-    new_rank = F.lit((1 - DAMPING) / n) + DAMPING * (F.col("inflow") + dangling_mass / n)
-    return full.withColumn("rank", new_rank).where(F.col("v") != DANGLING).select(
-        F.col("v").alias("location_id"), "rank"
-    )
+def _step(ranks: DataFrame, moves: DataFrame, everyone: DataFrame, n: int) -> DataFrame:
+    """One power-iteration step over ranks ``(u, rank)``; returns the new ``(u, rank)``.
+
+    Ranks and inflows have one row per zone of the fixed-size lookup, so both joins broadcast
+    them; the dangling mass is summed by a window over those N + 1 rows.
+    """
+    flow = moves.join(F.broadcast(ranks), "u").groupBy("v").agg(F.expr("sum(p * rank) AS inflow"))
+    full = everyone.join(F.broadcast(flow), "v", "left")
+    dangling = f"sum(CASE WHEN v = {DANGLING} THEN coalesce(inflow, 0D) ELSE 0D END) OVER ()"
+    new_rank = f"{(1 - DAMPING) / n}D + {DAMPING}D * (coalesce(inflow, 0D) + {dangling} / {n}D)"
+    return full.selectExpr("v AS u", f"{new_rank} AS rank").where(f"u != {DANGLING}")
 
 
 def pagerank(
@@ -69,23 +67,25 @@ def pagerank(
     nodes = zones.select(F.col("LocationID").cast("bigint").alias("location_id")).distinct().checkpoint()
     n = nodes.count()
     moves = transition(flow_edges(trips, nodes), nodes).checkpoint()
+    virtual = spark.createDataFrame([(DANGLING,)], "v bigint")
+    everyone = nodes.select(F.col("location_id").alias("v")).unionByName(virtual).checkpoint()
     steps = max_steps or int(math.ceil(math.log(tolerance) / math.log(DAMPING))) + 1
-    ranks = nodes.select("location_id", F.lit(1.0 / n).alias("rank")).checkpoint()
+    ranks = nodes.selectExpr("location_id AS u", f"{1.0 / n}D AS rank").checkpoint()
     done = 0
     while done < steps:
         previous = ranks
         for _ in range(min(check_every, steps - done)):
-            ranks = _step(ranks, moves, nodes, n)
+            ranks = _step(ranks, moves, everyone, n)
         done += check_every
         ranks = ranks.checkpoint()
         change = (
-            ranks.join(previous.withColumnRenamed("rank", "old"), "location_id")
-            .agg(F.max(F.abs(F.col("rank") - F.col("old")) / F.col("old")))
+            ranks.join(previous.withColumnRenamed("rank", "old"), "u")
+            .agg(F.expr("max(abs(rank - old) / old)"))
             .first()[0]
         )
         if change is not None and change < tolerance:
             break
-    return ranks
+    return ranks.selectExpr("u AS location_id", "rank")
 
 
 def run_zone_pagerank(spark: SparkSession, source_dir: str) -> DataFrame:
