@@ -29,10 +29,6 @@ def count_if(cond) -> F.Column:
     return F.count(F.when(cond, F.lit(1)))
 
 
-def _per_service(frames: dict[str, DataFrame]) -> DataFrame:
-    return union_all([df.select(F.lit(s).alias("service"), "*") for s, df in frames.items()])
-
-
 # ---- raw records -----------------------------------------------------------------------------
 
 

@@ -14,7 +14,6 @@ from __future__ import annotations
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from farebox.operators.cleaning import curate
 from farebox.sources.records import read_records, typed_records, zone_path
