@@ -53,7 +53,8 @@ def missing_value_profile(raw: DataFrame, service: str) -> DataFrame:
 
 def repeated_lines(typed: DataFrame, service: str) -> DataFrame:
     """Per batch: lines, distinct lines (compared after reading) and the repeats dedup removes."""
-    groups = typed.groupBy(*typed.columns).agg(F.count(F.lit(1)).alias("_n"))
+    lines = typed.selectExpr(f"`{BATCH}`", "struct(*) AS _line")  # one compact grouping key
+    groups = lines.groupBy(BATCH, "_line").agg(F.count(F.lit(1)).alias("_n"))
     per_batch = groups.groupBy(BATCH).agg(F.sum("_n").alias("lines"), F.count(F.lit(1)).alias("distinct_lines"))
     return per_batch.select(
         F.lit(service).alias("service"),
@@ -191,9 +192,10 @@ def late_records_report(trips: DataFrame) -> DataFrame:
 
 def cross_batch_repeats(curated: DataFrame, service: str) -> DataFrame:
     """Trips (equal in every stored column) present in two or more batches."""
-    stored = spec(service).stored_columns
-    per_batch = curated.groupBy(*stored, BATCH).agg(F.count(F.lit(1)).alias("_rows"))
-    per_trip = per_batch.groupBy(*stored).agg(F.count(F.lit(1)).alias("_batches"), F.sum("_rows").alias("_rows"))
+    stored = ", ".join(f"`{c}`" for c in spec(service).stored_columns)
+    trips = curated.selectExpr(f"struct({stored}) AS _trip", f"`{BATCH}`")  # one compact grouping key
+    per_batch = trips.groupBy("_trip", BATCH).agg(F.count(F.lit(1)).alias("_rows"))
+    per_trip = per_batch.groupBy("_trip").agg(F.count(F.lit(1)).alias("_batches"), F.sum("_rows").alias("_rows"))
     multi = per_trip.where(F.col("_batches") >= 2)
     return multi.agg(
         F.count(F.lit(1)).alias("repeated_trips"), F.coalesce(F.sum(F.col("_rows") - 1), F.lit(0)).alias("extra_rows")
