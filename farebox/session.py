@@ -23,8 +23,6 @@ LOCAL_CONF = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.driver.memory": "8g",
-    # wide records make some generated methods exceed the JIT's 8 KB limit; let it compile them
-    "spark.driver.extraJavaOptions": "-XX:-DontCompileHugeMethods",
 }
 
 
