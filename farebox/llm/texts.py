@@ -42,6 +42,12 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def dealt(docs: DataFrame, size: int) -> DataFrame:
+    """``docs`` with a column _bucket; a bucket holds about ``size`` bytes of text, and no document is cut."""
+    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return docs.withColumn("_bucket", F.pmod(F.xxhash64("doc_id"), F.lit(total // size + 1)))
+
+
 class WordHashes(dict):
     """64-bit hash of each word, computed once for each distinct word of a task."""
 

@@ -20,6 +20,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farebox.llm.texts import dealt
+
 VOCABULARY = "word_bpe_49k.json"
 #: Bytes of text in a bucket on average; bounds the memory of a task.
 BUCKET = 24_000_000
@@ -82,9 +84,8 @@ def encode(docs: DataFrame, path: str) -> DataFrame:
     count as these tokens. Columns named token_ids or decoded are replaced.
     """
     docs = docs.drop("token_ids", "decoded")
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    dealt = docs.withColumn("_bucket", F.pmod(F.xxhash64("doc_id"), F.lit(size // BUCKET + 1)))
-    table = word_table(dealt, path).select(F.explode("places").alias("p"), "ids").select("p.*", "ids")
+    buckets = dealt(docs, BUCKET)
+    table = word_table(buckets, path).select(F.explode("places").alias("p"), "ids").select("p.*", "ids")
     names = docs.columns
 
     def assemble(part: pa.Table, words: pa.Table) -> pa.Table:
@@ -109,7 +110,7 @@ def encode(docs: DataFrame, path: str) -> DataFrame:
         return pa.table(columns | {"token_ids": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), flat), "decoded": pa.array(decoded, pa.string())})
 
     schema = docs.withColumns({"token_ids": F.array().cast("array<int>"), "decoded": F.lit("")}).schema
-    return dealt.groupBy("_bucket").cogroup(table.groupBy("_bucket")).applyInArrow(assemble, schema)
+    return buckets.groupBy("_bucket").cogroup(table.groupBy("_bucket")).applyInArrow(assemble, schema)
 
 
 def default_vocabulary() -> str:
