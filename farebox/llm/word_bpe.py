@@ -1,8 +1,8 @@
 """Encoding and decoding with a word-level BPE vocabulary, each distinct word encoded once.
 
-Documents are dealt into buckets. Spark splits each bucket into its distinct words and gives them
-positions; all buckets' words meet in one table of distinct words, which the tokeniser encodes once
-each; the ids go back to the buckets by position, where every document looks up its words' ids.
+Documents travel in compressed blocks. Each block is split into its distinct words, and all blocks' words
+meet in one table, dealt by a checksum, where the tokeniser encodes each distinct word once. The ids go
+back to the blocks in the order of the words, and every document looks up its words' ids by position.
 Decoding joins the ids to the vocabulary's pieces.
 
 This is exact because no token of such a vocabulary spans white space. Only the usual Latin letters
@@ -13,6 +13,9 @@ from __future__ import annotations
 
 import os
 import re
+import zlib
+from collections import defaultdict
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,11 +23,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.llm.texts import dealt
-
 VOCABULARY = "word_bpe_49k.json"
-#: Bytes of text in a bucket on average; bounds the memory of a task.
-BUCKET = 24_000_000
+#: Bytes of text in a block, unless one text is longer, and of those whose distinct words meet in one task; both bound memory.
+BLOCK, RANGE = 4_000_000, 12_000_000
 
 #: Latin letters that keep their form when normalised.
 LETTERS = "a-zß-öø-ÿ"
@@ -49,32 +50,91 @@ def load(path: str):
     return tokeniser
 
 
-def _texts(column) -> list[str]:
-    return [t or "" for t in column.to_pylist()]
+def numbered(texts: list[str | None]) -> tuple[list[str], list[np.ndarray]]:
+    """Distinct pieces in the order they first come, and each text as places among them."""
+    places = defaultdict(int)
+    places.default_factory = places.__len__
+    texts = [np.fromiter(map(places.__getitem__, pieces(t or "")), np.int32) for t in texts]
+    return list(places), texts
 
 
-def _own_words(texts: list[str]) -> list[str]:
-    return sorted(set().union(*map(pieces, texts)))
+def packed(docs: DataFrame) -> DataFrame:
+    """``docs`` in compressed blocks of about BLOCK bytes of text: block (an id) and rows."""
 
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        import xxhash
 
-def word_table(docs: DataFrame, path: str) -> DataFrame:
-    """word, places (bucket and position) and ids of every distinct word of docs (_bucket, text, ...)."""
+        for batch in batches:
+            ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)) // BLOCK
+            edges = np.r_[np.flatnonzero(np.r_[True, ends[1:] != ends[:-1]]), len(ends)] if len(ends) else [0]
+            for since, upto in zip(edges[:-1].tolist(), edges[1:].tolist(), strict=True):
+                sink = pa.BufferOutputStream()
+                with pa.ipc.new_stream(sink, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+                    writer.write_batch(batch.slice(since, upto - since))
+                rows = sink.getvalue().to_pybytes()
+                yield pa.RecordBatch.from_arrays([pa.array([xxhash.xxh3_64_intdigest(rows) >> 1]), pa.array([rows], pa.binary())], ["block", "rows"])
 
-    def words(part: pa.Table) -> pa.Table:
-        own = _own_words(_texts(part.column("text")))
-        bucket = part.column("_bucket")[0].as_py()
-        return pa.table({"_bucket": pa.array([bucket] * len(own), pa.int64()), "position": pa.array(range(len(own)), pa.int32()), "word": pa.array(own, pa.string())})
+    return docs.mapInArrow(pack, "block long, rows binary")
 
-    def encode(batches):
-        tokeniser = load(path)
-        for batch in batches:
-            found = tokeniser.encode_batch_fast(batch.column("word").to_pylist(), add_special_tokens=False)
-            ids = pa.array([np.array(e.ids, np.int32).tobytes() for e in found], pa.binary())
-            yield pa.RecordBatch.from_arrays([batch.column("places"), ids], ["places", "ids"])
 
-    placed = docs.groupBy("_bucket").applyInArrow(words, "_bucket long, position int, word string")
-    distinct = placed.groupBy("word").agg(F.collect_list(F.struct("_bucket", "position")).alias("places"))
-    return distinct.mapInArrow(encode, "places array<struct<_bucket:long,position:int>>, ids binary")
+def unpacked(part: pa.Table) -> pa.Table:
+    return pa.concat_tables(pa.ipc.open_stream(rows.as_py()).read_all() for rows in part.column("rows"))
+
+
+def _row(rows: list[tuple], kinds: dict[str, pa.DataType]) -> pa.Table:
+    return pa.table({n: pa.array([r[i] for r in rows], k) for i, (n, k) in enumerate(kinds.items())})
+
+
+def word_table(blocks: DataFrame, path: str, ranges: int) -> DataFrame:
+    """block, range and ids: the token ids of a block's distinct words of one range, in their order.
+
+    Words are dealt into ranges by a checksum. All uses of a word meet in its range, where it is encoded once.
+    """
+
+    def send(part: pa.Table) -> pa.Table:
+        own, _ = numbered(unpacked(part).column("text").to_pylist())
+        lists = [[] for _ in range(ranges)]
+        for word in own:
+            lists[range_of(word, ranges)].append(word)
+        block = part.column("block")[0].as_py()
+        rows = [(block, r, zlib.compress("\n".join(words).encode(), 1)) for r, words in enumerate(lists) if words]
+        return _row(rows, {"block": pa.int64(), "range": pa.int32(), "words": pa.binary()})
+
+    def encode(part: pa.Table) -> pa.Table:
+        tokeniser, ids = load(path), {}
+        rows = []
+        for block, number, sent in zip(*(part.column(c).to_pylist() for c in ("block", "range", "words")), strict=True):
+            words = zlib.decompress(sent).decode().split("\n")
+            new = [w for w in words if w not in ids]
+            for i in range(0, len(new), 4096):
+                found = tokeniser.encode_batch_fast(new[i : i + 4096], add_special_tokens=False)
+                ids.update((w, np.array(e.ids, np.int32).tobytes()) for w, e in zip(new[i : i + 4096], found, strict=True))
+            sizes = np.array([len(ids[w]) // 4 for w in words], np.int32).tobytes()
+            rows.append((block, number, zlib.compress(sizes + b"".join(ids[w] for w in words), 1), len(words)))
+        return _row(rows, {"block": pa.int64(), "range": pa.int32(), "ids": pa.binary(), "n": pa.int32()})
+
+    sent = blocks.groupBy("block").applyInArrow(send, "block long, range int, words binary")
+    return sent.groupBy("range").applyInArrow(encode, "block long, range int, ids binary, n int")
+
+
+def range_of(word: str, ranges: int) -> int:
+    return zlib.crc32(word.encode()) % ranges
+
+
+def ids_by_position(own: list[str], words: pa.Table, ranges: int) -> tuple[np.ndarray, np.ndarray]:
+    """All ids of a block's distinct words, and where each word's begin (and the end), from its rows of the table."""
+    sizes, ids = [], []
+    words = words.sort_by("range")
+    for held, n in zip(words.column("ids").to_pylist(), words.column("n").to_pylist(), strict=True):
+        both = np.frombuffer(zlib.decompress(held), np.int32)
+        sizes.append(both[:n])
+        ids.append(both[n:])
+    order = np.argsort(np.array([range_of(w, ranges) for w in own], np.int64), kind="stable")
+    sizes, ids = np.concatenate([np.zeros(0, np.int32), *sizes]), np.concatenate([np.zeros(0, np.int32), *ids])
+    starts = np.zeros((len(own), 2), np.int64)
+    starts[order, 1] = np.cumsum(sizes)
+    starts[order, 0] = starts[order, 1] - sizes
+    return ids, starts
 
 
 def encode(docs: DataFrame, path: str) -> DataFrame:
@@ -84,33 +144,28 @@ def encode(docs: DataFrame, path: str) -> DataFrame:
     count as these tokens. Columns named token_ids or decoded are replaced.
     """
     docs = docs.drop("token_ids", "decoded")
-    buckets = dealt(docs, BUCKET)
-    table = word_table(buckets, path).select(F.explode("places").alias("p"), "ids").select("p.*", "ids")
-    names = docs.columns
+    ranges = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // RANGE + 1
+    blocks = packed(docs)
+    table = word_table(blocks, path, ranges)
+    schema = docs.withColumns({"token_ids": F.array().cast("array<int>"), "decoded": F.lit("")}).schema
 
     def assemble(part: pa.Table, words: pa.Table) -> pa.Table:
-        texts = _texts(part.column("text"))
-        own = {w: i for i, w in enumerate(_own_words(texts))}
-        held = words.sort_by("position").column("ids").combine_chunks()
-        ends = np.r_[0, np.cumsum(pc.binary_length(held).to_numpy(zero_copy_only=False)) // 4].astype(np.int64)
-        tokens = np.frombuffer(b"".join(held.to_pylist()), np.int32)
+        rows = unpacked(part)
+        own, texts = numbered(rows.column("text").to_pylist())
+        tokens, places = ids_by_position(own, words, ranges)
         tokeniser = load(path)
         piece = np.array([tokeniser.id_to_token(i) for i in range(tokeniser.get_vocab_size())], object)
-        ids, decoded, offsets = [], [], [0]
-        for text in texts:
-            at = np.fromiter(map(own.__getitem__, pieces(text)), np.int64)
-            sizes = ends[at + 1] - ends[at]
+        ids, decoded = [], []
+        for at in texts:
+            since, sizes = places[at, 0], places[at, 1] - places[at, 0]
             upto = np.cumsum(sizes)
-            n = int(upto[-1]) if len(upto) else 0
-            ids.append(tokens[np.arange(n) + np.repeat(ends[at] - upto + sizes, sizes)])
+            ids.append(tokens[np.arange(upto[-1] if len(upto) else 0) + np.repeat(since - upto + sizes, sizes)])
             decoded.append(" ".join(piece[ids[-1]].tolist()))
-            offsets.append(offsets[-1] + n)
-        flat = pa.array(np.concatenate(ids) if ids else np.zeros(0, np.int32))
-        columns = {n: part.column(n) for n in names}
-        return pa.table(columns | {"token_ids": pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), flat), "decoded": pa.array(decoded, pa.string())})
+        offsets = pa.array(np.r_[0, np.cumsum([len(i) for i in ids])], pa.int32())
+        encoded = pa.ListArray.from_arrays(offsets, pa.array(np.concatenate(ids)))
+        return rows.append_column("token_ids", encoded).append_column("decoded", pa.array(decoded, pa.string()))
 
-    schema = docs.withColumns({"token_ids": F.array().cast("array<int>"), "decoded": F.lit("")}).schema
-    return buckets.groupBy("_bucket").cogroup(table.groupBy("_bucket")).applyInArrow(assemble, schema)
+    return blocks.groupBy("block").cogroup(table.groupBy("block")).applyInArrow(assemble, schema)
 
 
 def default_vocabulary() -> str:
