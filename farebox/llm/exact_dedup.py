@@ -49,14 +49,14 @@ def build_index(history: DataFrame) -> tuple[DataFrame, int]:
     buckets = history.count() // BUCKET + 1
 
     def build(part: pd.DataFrame) -> pd.DataFrame:
-        shifts, slot = perfect_hash.build(_matrix(part["digest"]))
+        seeds, slot = perfect_hash.build(_matrix(part["digest"]))
         part = part.iloc[np.argsort(slot)]
         return pd.DataFrame({
-            "bucket": part["bucket"].iloc[:1].values, "shifts": [shifts], "digests": [b"".join(part["digest"])],
+            "bucket": part["bucket"].iloc[:1].values, "seeds": [seeds], "digests": [b"".join(part["digest"])],
             **{c: [part[c].to_numpy()] for c in ("keep_id", "chars", "group_size")},
         })
 
-    kinds = "bucket long, shifts array<long>, digests binary, keep_id array<long>, chars array<long>, group_size array<long>"
+    kinds = "bucket long, seeds array<long>, digests binary, keep_id array<long>, chars array<long>, group_size array<long>"
     return history.select("*", _bucket(buckets)).groupBy("bucket").applyInPandas(build, kinds), buckets
 
 
@@ -68,7 +68,7 @@ def look_up(new: DataFrame, index: DataFrame, buckets: int) -> DataFrame:
         if len(part) and len(slots):
             held = slots.iloc[0]
             digests, stored = _matrix(part["digest"]), _matrix([held["digests"]])
-            at = perfect_hash.slots(digests, np.asarray(held["shifts"]), len(stored))
+            at = perfect_hash.slots(digests, np.asarray(held["seeds"]), len(stored))
             part["known"] = same = (stored[at] == digests).all(axis=1)
             for c in ("keep_id", "chars", "group_size"):
                 part[c] = np.where(same, np.asarray(held[c])[at], part[c])

@@ -1,50 +1,65 @@
-"""A minimal perfect hash for buckets of digests: n keys, n slots, and a few numbers to find the slot.
+"""A minimal perfect hash for buckets of digests: n keys, n slots, and a number for each small cell of keys.
 
-Keys are dealt into cells of about four. The cells, fullest first, each look for a shift that
-puts all their keys into free slots; cells of one key take what is left and note the slot itself.
+Keys are dealt into cells of about two. The cells, fullest first, each look for a seed that hashes all
+their keys into free slots; cells of one key take what is left and note the slot itself.
 """
 
 from __future__ import annotations
 
 import numpy as np
 
+from farebox.llm.texts import MIX
+
 WIDTH = 32  # bytes of a digest
+TRIES = 64  # seeds tried at a time
+
+
+def _words(digests: np.ndarray) -> np.ndarray:
+    """Digests (rows of ``WIDTH`` bytes) as rows of four numbers."""
+    return np.ascontiguousarray(digests).view("<u8")
 
 
-def _parts(digests: np.ndarray, cells: int, slots: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Cell, first slot and stride of each digest (rows of ``WIDTH`` bytes)."""
-    words = np.ascontiguousarray(digests).view("<u8")
-    return (words[:, 1] % cells).astype(np.int64), (words[:, 2] % slots).astype(np.int64), (words[:, 3] % max(1, slots - 1)).astype(np.int64) + 1
+def _slot(words: np.ndarray, seed: np.ndarray, slots: int) -> np.ndarray:
+    """The slot of each digest under a seed; two digests part under most seeds."""
+    mixed = words[..., 1] + seed.astype(np.uint64) * MIX[0]
+    mixed ^= mixed >> np.uint64(29)
+    mixed *= MIX[1]
+    mixed ^= words[..., 2]
+    mixed ^= mixed >> np.uint64(32)
+    mixed *= MIX[2]
+    mixed ^= mixed >> np.uint64(29)
+    return (mixed % np.uint64(slots)).astype(np.int64)
 
 
 def build(digests: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(shifts by cell, slot of each digest) for distinct digests."""
-    n = len(digests)
-    cells = n // 4 + 1
-    cell, first, stride = _parts(digests, cells, n)
+    """(seeds by cell, slot of each digest) for distinct digests. A seed of -1 - s stands for slot s."""
+    n, words = len(digests), _words(digests)
+    cells = n // 2 + 1
+    cell = (words[:, 0] % np.uint64(cells)).astype(np.int64)
     order = np.argsort(cell, kind="stable")
     members = np.split(order, np.cumsum(np.bincount(cell, minlength=cells))[:-1])
-    shifts, slot_of, taken = np.zeros(cells, np.int64), np.zeros(n, np.int64), np.zeros(n, bool)
+    seeds, slot_of, taken = np.zeros(cells, np.int64), np.zeros(n, np.int64), np.zeros(n, bool)
     left: list[int] = []
     for c in sorted(range(cells), key=lambda c: -len(members[c])):
         own = members[c]
         if len(own) == 1:
             left.append(c)
         elif len(own):
-            for shift in range(64 * n + 64):
-                at = (first[own] + shift * stride[own] + shift // n) % n
-                if not taken[at].any() and len(set(at.tolist())) == len(own):
-                    break
-            else:
-                raise ValueError("no perfect hash found; the digests aren't distinct")
-            taken[at], slot_of[own], shifts[c] = True, at, shift
+            since, fits = 0, np.zeros(0, np.int64)
+            while not len(fits):
+                at = np.sort(_slot(words[own][None], np.arange(since, since + TRIES)[:, None], n), axis=1)
+                fits = np.flatnonzero(~taken[at].any(axis=1) & (at[:, 1:] != at[:, :-1]).all(axis=1))
+                since += TRIES
+            seeds[c] = since - TRIES + fits[0]
+            slot_of[own] = _slot(words[own], seeds[c : c + 1], n)
+            taken[slot_of[own]] = True
     for c, free in zip(left, np.flatnonzero(~taken).tolist(), strict=True):
-        shifts[c], slot_of[members[c][0]] = -1 - free, free
-    return shifts, slot_of
+        seeds[c], slot_of[members[c][0]] = -1 - free, free
+    return seeds, slot_of
 
 
-def slots(digests: np.ndarray, shifts: np.ndarray, n: int) -> np.ndarray:
+def slots(digests: np.ndarray, seeds: np.ndarray, n: int) -> np.ndarray:
     """The slot where each digest lies if it is a member; any slot if it isn't."""
-    cell, first, stride = _parts(digests, len(shifts), n)
-    shift = shifts[cell]
-    return np.where(shift < 0, -1 - shift, (first + shift * stride + shift // n) % n)
+    words = _words(digests)
+    seed = seeds[(words[:, 0] % np.uint64(len(seeds))).astype(np.int64)]
+    return np.where(seed < 0, -1 - seed, _slot(words, seed, n))
