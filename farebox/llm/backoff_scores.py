@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from farebox.llm.texts import WordHashes, as_bytes, dealt, windows, word_count
 
 #: Bytes of text in a bucket, and words whose n-grams meet in one task, on average; both bound memory.
-BUCKET, RANGE = 24_000_000, 4_000_000
+BUCKET, RANGE = 8_000_000, 4_000_000
 ORDER, DISCOUNT = 2, 0.4
 
 
@@ -47,7 +47,7 @@ def count_grams(buckets: DataFrame, order: int, ranges: int) -> DataFrame:
     half = np.uint64(32)
 
     def send(part: pa.Table) -> pa.Table:
-        flat, starts = WordHashes().of([t.split() for t in as_bytes(part.column("text").combine_chunks())])
+        flat, starts = WordHashes().of(as_bytes(part.column("text").combine_chunks()))
         rows = []
         for n in range(1, order + 1):
             values, counts, _ = _numbered(_grams(flat, starts, n)[0])
@@ -79,7 +79,7 @@ def score(docs: DataFrame, order: int = ORDER, discount: float = DISCOUNT) -> Da
     totals = count_grams(buckets, order, sizes // RANGE + 1)
 
     def judge(part: pa.Table, counted: pa.Table) -> pa.Table:
-        flat, starts = WordHashes().of([t.split() for t in as_bytes(part.column("text").combine_chunks())])
+        flat, starts = WordHashes().of(as_bytes(part.column("text").combine_chunks()))
         text = np.repeat(np.arange(len(starts) - 1), np.diff(starts))
         counted = counted.sort_by([("n", "ascending"), ("range", "ascending")])
         orders = counted.column("n").to_numpy()

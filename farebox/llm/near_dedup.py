@@ -47,7 +47,7 @@ def signature(shingles: np.ndarray) -> bytes:
 
 def sets_of(texts: list[bytes], size: int, hashes: WordHashes) -> list[np.ndarray]:
     """The shingle set of each text, A-Z in lower case."""
-    flat, starts = hashes.of([t.lower().split() for t in texts])
+    flat, starts = hashes.of([t.lower() for t in texts])
     return [shingle_set(flat[starts[i] : starts[i + 1]], size) for i in range(len(texts))]
 
 

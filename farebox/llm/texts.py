@@ -7,7 +7,7 @@ inside another character, so texts stay bytes and are never decoded.
 
 from __future__ import annotations
 
-from itertools import chain
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +23,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 #: Odd multipliers that mix a window of word hashes into one 64-bit hash.
 MIX = tuple(np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9))
 #: Distinct words a task remembers before it starts afresh; bounds its memory, not its results.
-MEMORY = 1_000_000
+MEMORY = 300_000
 
 
 def word_count(text: str | Column) -> Column:
@@ -36,6 +36,18 @@ def as_bytes(texts: pa.Array) -> list[bytes]:
     return [t or b"" for t in texts.cast(pa.large_binary()).to_pylist()]
 
 
+def in_parts(texts: list[bytes], size: int = 2_000_000) -> Iterator[list[bytes]]:
+    """The texts in order, in lists of about ``size`` bytes, so that what is made of them stays small."""
+    part, held = [], 0
+    for text in texts:
+        part.append(text)
+        held += len(text)
+        if held >= size:
+            yield part
+            part, held = [], 0
+    yield part
+
+
 def checkpointed(df: DataFrame) -> DataFrame:
     """``df`` written to the shared checkpoint folder, so later steps don't repeat its work."""
     shared_dir(df.sparkSession)
@@ -55,14 +67,14 @@ class WordHashes(dict):
         value = self[word] = xxhash.xxh3_64_intdigest(word)
         return value
 
-    def of(self, texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
+    def of(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """All words' hashes in one array, and where each text starts in it (and the end)."""
-        if len(self) > MEMORY:
-            self.clear()
-        starts = np.zeros(len(texts) + 1, np.int64)
-        np.cumsum([len(t) for t in texts], out=starts[1:])
-        hashes = np.fromiter(map(self.__getitem__, chain.from_iterable(texts)), np.uint64, int(starts[-1]))
-        return hashes, starts
+        hashes = [np.zeros(0, np.uint64)]
+        for text in texts:
+            if len(self) > MEMORY:
+                self.clear()
+            hashes.append(np.fromiter(map(self.__getitem__, text.split()), np.uint64))
+        return np.concatenate(hashes), np.cumsum([len(h) for h in hashes])
 
 
 def windows(words: np.ndarray, size: int) -> np.ndarray:

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.llm.texts import MEMORY, SPACES, WordHashes, as_bytes, windows
+from farebox.llm.texts import MEMORY, SPACES, WordHashes, as_bytes, in_parts, windows
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 #: How the vocabulary's own tokeniser splits a text into pieces.
@@ -143,11 +143,9 @@ def measure(vocabulary: str):
         hashes, tokeniser = WordHashes(), WordTokens(vocabulary)
         for batch in batches:
             rows = []
-            texts = as_bytes(batch)
-            words = [t.split() for t in texts]
-            flat, starts = hashes.of(words)
-            for i, (text, tokens) in enumerate(zip(texts, tokeniser.of(words), strict=True)):
-                own = flat[starts[i] : starts[i + 1]]
+            parts = in_parts(as_bytes(batch))
+            for text, tokens in ((t, k) for part in parts for t, k in zip(part, tokeniser.of([t.split() for t in part]), strict=True)):
+                own, _ = hashes.of([text])
                 dense = text.translate(None, SPACES.encode())
                 chars = len(dense.decode("utf-8", "replace"))
                 n = len(tokens)
