@@ -103,7 +103,7 @@ def even_cuts(ends: list[int], capacity: int, shards: int) -> list[int]:
 
 def summary(groups: DataFrame, within: list[Stretch] | None = None) -> list[Stretch]:
     """Sums over stretches of the order, or over the parts of the given ones."""
-    bits = within[0].bits - CLOSER if within else PLACE - FIRST
+    bits = max(0, within[0].bits - CLOSER) if within else PLACE - FIRST
     if within:
         groups = groups.where(F.shiftright("place", within[0].bits).isin([s.start >> s.bits for s in within]))
     found = groups.groupBy(F.shiftright("place", bits).alias("part")).agg(F.sum("size").alias("size"), (F.min("place") == F.max("place")).alias("whole"))
