@@ -5,7 +5,7 @@ never leave the JVM. The reading rule:
 
 * a field is missing when null or one of :data:`farebox.specs.MISSING_TOKENS` (exact text);
 * whole-number fields accept '7' or '7.0' and fail the job on any other present text;
-* amounts read as double and fail on text that is not a number;
+* amounts read as double and fail on text that is not a plain decimal number;
 * times are 'yyyy-MM-dd HH:mm:ss' wall-clock values, read as ``timestamp_ntz`` so that no
   session time zone or daylight-saving rule can shift them.
 """
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from farebox.specs import AMOUNT, MISSING_TOKENS, TEXT, TIME, WHOLE
 
 WHOLE_PATTERN = r"^-?[0-9]+(\.0*)?$"
+AMOUNT_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
 TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
 # Expressions are written as Spark SQL text and turned into a Column with one call, which keeps
@@ -55,9 +56,9 @@ def _checked_sql(column: str, kind: str) -> str:
     """The typed value of present text, or NULL when the text cannot be typed."""
     c = _quote(column)
     if kind == WHOLE:
-        return f"CASE WHEN {c} RLIKE {_sql_string(WHOLE_PATTERN)} THEN CAST(substring_index({c}, '.', 1) AS BIGINT) END"
+        return f"CASE WHEN {c} RLIKE {_sql_string(WHOLE_PATTERN)} THEN TRY_CAST(substring_index({c}, '.', 1) AS BIGINT) END"
     if kind == AMOUNT:
-        return f"TRY_CAST({c} AS DOUBLE)"
+        return f"CASE WHEN {c} RLIKE {_sql_string(AMOUNT_PATTERN)} THEN TRY_CAST({c} AS DOUBLE) END"
     if kind == TIME:
         return f"CASE WHEN {c} RLIKE {_sql_string(TIME_PATTERN)} THEN TRY_CAST({c} AS TIMESTAMP_NTZ) END"
     raise ValueError(f"unknown field kind {kind!r}")

@@ -1,11 +1,8 @@
 """Ranking and top-k helpers.
 
-Rankings are always taken over aggregated rows (one per label, zone or pair), so a single
-ordered window is bounded by the number of groups, not by the number of trips.
-:func:`top_k_per_group` handles top-k over raw rows of a group that may hold a large share of
-the data: it first keeps the best k rows inside each of ``salt`` sub-groups (spread by a hash
-of the row), then ranks the at most ``k * salt`` survivors of each group, so no task ever sees a
-whole group.
+Rankings are taken over aggregated rows (one per label, zone or pair), so an ordered window is bounded
+by the number of groups. :func:`top_k_per_group` ranks raw rows: Spark keeps the first ``k`` rows of each
+group in every task before it shuffles them, so no task ever sees a whole group.
 """
 
 from __future__ import annotations
@@ -20,24 +17,10 @@ def rank_rows(df: DataFrame, order: list[Column], name: str = "rnk", partition:
     return df.withColumn(name, F.row_number().over(w).cast("int"))
 
 
-def top_k_per_group(
-    df: DataFrame,
-    group: list[str],
-    order: list[Column],
-    k: int,
-    name: str = "rnk",
-    salt: int = 64,
-) -> DataFrame:
+def top_k_per_group(df: DataFrame, group: list[str], order: list[Column], k: int, name: str = "rnk") -> DataFrame:
     """The first ``k`` rows of each group by ``order``, with their position in ``name``.
 
     Rows that tie on every ordering column keep separate positions.
     """
-    salted = df.withColumn("_salt", F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(salt)))
-    local = Window.partitionBy(*group, "_salt").orderBy(*order)
-    survivors = salted.withColumn("_local", F.row_number().over(local)).where(F.col("_local") <= k)
-    final = Window.partitionBy(*group).orderBy(*order)
-    return (
-        survivors.withColumn(name, F.row_number().over(final).cast("int"))
-        .where(F.col(name) <= k)
-        .drop("_salt", "_local")
-    )
+    position = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    return df.withColumn(name, position).where(F.col(name) <= k).withColumn(name, F.col(name).cast("int"))

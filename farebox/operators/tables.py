@@ -7,8 +7,8 @@ log (one row per committed batch load)::
     {path}/_log/part-*.parquet      (source_file, load, num_rows, committed_at)
 
 Every load of a batch writes a new ``load=<id>`` directory and, only once Spark has committed
-that write, appends its log row. Readers take, per batch, the newest logged load, through a
-semi-join on the partition columns, so Spark prunes every other directory. Hence:
+that write, appends its log row. Readers take, per batch, the newest logged load, by a filter on
+the partition columns, so Spark reads no other directory. Hence:
 
 * a reader never sees a partly written batch, since an unlogged load is invisible;
 * reloading a batch replaces exactly that batch, leaving the others untouched;
@@ -82,8 +82,14 @@ class BatchTable:
         data = self._read(schema, self.data_path, basePath=self.data_path)
         if data is None:
             return self.spark.createDataFrame([], schema).drop(LOAD)
-        current = self.committed().select(BATCH, LOAD)
-        return data.join(current, [BATCH, LOAD], "left_semi").drop(LOAD)
+        current = [f"{r[0]}/{r[1]}" for r in self.committed().select(BATCH, LOAD).collect()]  # one per batch
+        return data.where(F.concat_ws("/", BATCH, LOAD).isin(current)).drop(LOAD)
+
+    def register(self, name: str) -> DataFrame:
+        """Offer the table as it is now to SQL and ``spark.table`` of this session under ``name``."""
+        table = self.read()
+        table.createOrReplaceTempView(name)
+        return table
 
     def write_batches(self, rows: DataFrame, batches: list[str] | None = None) -> list[str]:
         """Write ``rows`` (batch column plus the stored columns) as a new load of their batches.
@@ -96,12 +102,14 @@ class BatchTable:
         stored = [F.col(c).cast(t).alias(c) for c, t in self.columns]
         (
             rows.select(*stored, F.col(BATCH), F.lit(load_id).alias(LOAD))
+            .hint("rebalance", BATCH)  # few files for each batch, several for a large one
             .write.mode("append")
             .partitionBy(BATCH, LOAD)
             .parquet(self.data_path)
         )
         written = (
-            self.spark.read.option("basePath", self.data_path)
+            self.spark.read.schema(f"`{BATCH}` string, `{LOAD}` string")
+            .option("basePath", self.data_path)
             .parquet(self.data_path)
             .where(F.col(LOAD) == load_id)
             .groupBy(BATCH)

@@ -251,18 +251,18 @@ def run_cleaning_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def quarantine(rows: DataFrame, service: str, root: str) -> DataFrame:
+    """Write rejected rows, possibly none, and read back their service, batch and reason."""
+    path = f"{root}/quarantine/{service}"
+    rows.write.mode("overwrite").partitionBy(BATCH).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(F.lit(service).alias("service"), BATCH, "reason")
+
+
 def run_invalid_trip_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rejected green and yellow rows go to a quarantine table; report counts from it."""
     src = TripSource(spark, source_dir)
     root = run_dir(spark, "tables")
-    for s in ("green", "yellow"):
-        rows = rejected_rows(src.typed(s), s)
-        rows.write.mode("overwrite").partitionBy(BATCH).parquet(f"{root}/quarantine/{s}")
-    parts = [
-        spark.read.parquet(f"{root}/quarantine/{s}").select(F.lit(s).alias("service"), BATCH, "reason")
-        for s in ("green", "yellow")
-    ]
-    return quarantine_counts(union_all(parts))
+    return quarantine_counts(union_all([quarantine(rejected_rows(src.typed(s), s), s, root) for s in ("green", "yellow")]))
 
 
 def run_land_trip_files(spark: SparkSession, source_dir: str) -> DataFrame:

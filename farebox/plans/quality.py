@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.functions.fields import batch_month, batch_year, present
+from farebox.functions.fields import batch_month, batch_year, present, present_sql
 from farebox.functions.time_features import in_any_window
 from farebox.operators.cleaning import MODE_FILLED, batch_mode, deduplicated, filled
 from farebox.operators.ranking import top_k_per_group
@@ -82,7 +82,7 @@ def batch_rate_code_mode(typed: DataFrame, service: str) -> DataFrame:
 def preview_batch_rows(raw: DataFrame, service: str, k: int = 5) -> DataFrame:
     """The first k raw lines of each batch by pickup, dropoff, pickup and dropoff location text.
 
-    Uses a salted two-stage top-k, so a batch holding most of the data never meets one task.
+    Missing fields come first, however the file writes them; the lines are shown as written.
     """
     s = spec(service)
     loc = [c for c, kind in s.raw if c.lower().startswith(("pulocation", "dolocation"))]
@@ -95,7 +95,8 @@ def preview_batch_rows(raw: DataFrame, service: str, k: int = 5) -> DataFrame:
         F.col(pu).alias("pickup_location"),
         F.col(do).alias("dropoff_location"),
     )
-    order = [F.asc_nulls_first(c) for c in ("pickup", "dropoff", "pickup_location", "dropoff_location")]
+    shown = ("pickup", "dropoff", "pickup_location", "dropoff_location")
+    order = [F.expr(present_sql(c)).asc_nulls_first() for c in shown] + [F.asc_nulls_first(c) for c in shown]
     top = top_k_per_group(rows, [BATCH], order, k, name="position")
     return top.select(
         F.lit(service).alias("service"),
@@ -193,10 +194,10 @@ def late_records_report(trips: DataFrame) -> DataFrame:
 def cross_batch_repeats(curated: DataFrame, service: str) -> DataFrame:
     """Trips (equal in every stored column) present in two or more batches."""
     stored = ", ".join(f"`{c}`" for c in spec(service).stored_columns)
-    trips = curated.selectExpr(f"struct({stored}) AS _trip", f"`{BATCH}`")  # one compact grouping key
-    per_batch = trips.groupBy("_trip", BATCH).agg(F.count(F.lit(1)).alias("_rows"))
-    per_trip = per_batch.groupBy("_trip").agg(F.count(F.lit(1)).alias("_batches"), F.sum("_rows").alias("_rows"))
-    multi = per_trip.where(F.col("_batches") >= 2)
+    month = 12 * batch_year(F.col(BATCH)) + batch_month(F.col(BATCH))
+    trips = curated.select(F.expr(f"struct({stored})").alias("_trip"), month.alias("_month"))  # one compact grouping key
+    per_trip = trips.groupBy("_trip").agg(F.count(F.lit(1)).alias("_rows"), F.min("_month").alias("_first"), F.max("_month").alias("_last"))
+    multi = per_trip.where("_first < _last")
     return multi.agg(
         F.count(F.lit(1)).alias("repeated_trips"), F.coalesce(F.sum(F.col("_rows") - 1), F.lit(0)).alias("extra_rows")
     ).select(F.lit(service).alias("service"), "repeated_trips", F.col("extra_rows").cast("bigint"))

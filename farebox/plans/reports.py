@@ -245,15 +245,15 @@ def rolling_7day_trips(trips: DataFrame) -> DataFrame:
 
 
 def month_over_month_growth(trips: DataFrame) -> DataFrame:
-    from farebox.functions.fields import batch_month
-
-    monthly = trips.groupBy("service", batch_month(F.col("source_file")).alias("month")).agg(
-        F.count(F.lit(1)).alias("trips")
-    )
-    w = Window.partitionBy("service").orderBy("month")
-    prev_month = F.lag("month").over(w)
-    prev = F.when(prev_month == F.col("month") - 1, F.lag("trips").over(w))
-    out = monthly.withColumn("prev_trips", prev)
+    """One row for each batch, compared with the calendar month before it."""
+    from farebox.functions.fields import batch_month, batch_year
+
+    monthly = trips.groupBy("service", "source_file").agg(F.count(F.lit(1)).alias("trips"))
+    month = batch_month(F.col("source_file"))
+    monthly = monthly.select("service", month.alias("month"), "trips", (12 * batch_year(F.col("source_file")) + month).alias("_since_0"))
+    w = Window.partitionBy("service").orderBy("_since_0")
+    prev = F.when(F.lag("_since_0").over(w) == F.col("_since_0") - 1, F.lag("trips").over(w))
+    out = monthly.withColumn("prev_trips", prev).drop("_since_0")
     return out.withColumn("growth", (F.col("trips") - F.col("prev_trips")) / F.col("prev_trips"))
 
 

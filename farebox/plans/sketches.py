@@ -18,19 +18,20 @@ QUANTILE_ACCURACY = 10_000  # rank error at most 1/10000 of the group size
 
 
 def approx_distinct_od_pairs(trips: DataFrame, rsd: float = 0.01) -> DataFrame:
-    both = trips.where(F.col("pickup_location_id").isNotNull() & F.col("dropoff_location_id").isNotNull())
-    return both.groupBy("service", "source_file").agg(
-        F.approx_count_distinct(F.struct("pickup_location_id", "dropoff_location_id"), rsd)
+    """One row for each batch; 0 if none of its trips has both zones."""
+    complete = F.col("pickup_location_id").isNotNull() & F.col("dropoff_location_id").isNotNull()
+    return trips.groupBy("service", "source_file").agg(
+        F.approx_count_distinct(F.when(complete, F.struct("pickup_location_id", "dropoff_location_id")), rsd)
         .cast("double")
         .alias("pairs_estimate")
     )
 
 
 def trip_duration_quantiles(trips: DataFrame) -> DataFrame:
-    d = duration_minutes()
-    counted = trips.where(d.between(0, 1440)).withColumn("_d", d)
+    """One row for each service; null quantiles if no duration lies between 0 and 1440 minutes."""
+    counted = trips.withColumn("_d", F.when(duration_minutes().between(0, 1440), duration_minutes()))
     q = F.percentile_approx("_d", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
-    out = counted.groupBy("service").agg(F.count(F.lit(1)).alias("counted"), q.alias("_q"))
+    out = counted.groupBy("service").agg(F.count("_d").alias("counted"), q.alias("_q"))
     return out.select("service", "counted", *[F.col("_q")[i].alias(n) for i, n in enumerate(("p50", "p90", "p99"))])
 
 

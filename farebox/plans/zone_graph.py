@@ -44,11 +44,11 @@ def transition(edges: DataFrame, nodes: DataFrame) -> DataFrame:
 def _step(ranks: DataFrame, moves: DataFrame, everyone: DataFrame, n: int) -> DataFrame:
     """One power-iteration step over ranks ``(u, rank)``; returns the new ``(u, rank)``.
 
-    Ranks and inflows have one row per zone of the fixed-size lookup, so both joins broadcast
-    them; the dangling mass is summed by a window over those N + 1 rows.
+    Ranks and inflows have one row per zone of the fixed-size lookup, so both joins are
+    small; the dangling mass is summed by a window over those N + 1 rows.
     """
-    flow = moves.join(F.broadcast(ranks), "u").groupBy("v").agg(F.expr("sum(p * rank) AS inflow"))
-    full = everyone.join(F.broadcast(flow), "v", "left")
+    flow = moves.join(ranks, "u").groupBy("v").agg(F.expr("sum(p * rank) AS inflow"))
+    full = everyone.join(flow, "v", "left")
     dangling = f"sum(CASE WHEN v = {DANGLING} THEN coalesce(inflow, 0D) ELSE 0D END) OVER ()"
     new_rank = f"{(1 - DAMPING) / n}D + {DAMPING}D * (coalesce(inflow, 0D) + {dangling} / {n}D)"
     return full.selectExpr("v AS u", f"{new_rank} AS rank").where(f"u != {DANGLING}")

@@ -45,6 +45,8 @@ def shared_dir(spark: SparkSession) -> str:
         return current.rstrip("/")
     current = spark.sparkContext.getCheckpointDir()
     if not current:
+        if not spark.sparkContext.master.startswith("local["):
+            raise ValueError(f"set {CHECKPOINT_KEY} to a folder that all executors share")
         current = tempfile.mkdtemp(prefix="farebox-checkpoints-")
         spark.sparkContext.setCheckpointDir(current)
     return current.rstrip("/")

@@ -31,23 +31,7 @@ def record_schema(service: str) -> str:
 
 def read_records(spark: SparkSession, source_dir: str, service: str) -> DataFrame:
     """The raw record table of one service (all text), read by column name."""
-    s = spec(service)
-    df = spark.read.schema(record_schema(service)).parquet(record_path(source_dir, service))
-    return spread_thin_scan(df, [BATCH, s.pickup, s.dropoff])
-
-
-def spread_thin_scan(df: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """Hash-spread a scan over all cores when its files give fewer splits than there are cores.
-
-    A large table already has many more splits than cores and passes through untouched; a
-    small one (a few row groups) would otherwise be parsed by one or two tasks. The hash is
-    deterministic, and identical lines meet in one task, where deduplication's map-side
-    combine collapses them.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores, *(keys or df.columns))
+    return spark.read.schema(record_schema(service)).parquet(record_path(source_dir, service))
 
 
 def _check_columns(raw: DataFrame, service: str) -> None:

@@ -4,7 +4,7 @@ import pytest
 
 from farebox.plans import loads, quality
 
-from conftest import check_against_sql
+from sql_comparison import check_against_sql
 
 CASES = [
     (quality.run_list_batches, quality.LIST_BATCHES_SQL),
@@ -44,7 +44,7 @@ def test_conform_check_passes_clean_tables(spark, sf001):
 
 
 def test_preview_is_first_five_by_text(spark, odd):
-    from conftest import duck
+    from sql_comparison import duck
 
     got = {(r.service, r.source_file, r.position): (r.pickup, r.dropoff, r.pickup_location, r.dropoff_location)
            for r in quality.run_preview_batch_rows(spark, odd).collect()}

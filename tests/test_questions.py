@@ -4,7 +4,7 @@ import pytest
 
 from farebox.plans import questions as q
 
-from conftest import check_against_sql
+from sql_comparison import check_against_sql
 
 CASES = [
     (q.run_busiest_season, q.BUSIEST_SEASON_SQL),

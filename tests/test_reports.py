@@ -4,7 +4,7 @@ import pytest
 
 from farebox.plans import reports as r
 
-from conftest import check_against_sql
+from sql_comparison import check_against_sql
 
 CASES = [
     (r.run_hourly_pickups, r.HOURLY_PICKUPS_SQL),

@@ -15,7 +15,7 @@ from farebox.sources.records import read_records
 from farebox.specs import BATCH, spec
 from farebox.streaming import jobs
 
-from conftest import rows_of, same_rows
+from sql_comparison import rows_of, same_rows
 
 
 def _split(spark, source_dir, service, parts):
