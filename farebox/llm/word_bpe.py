@@ -16,6 +16,7 @@ import re
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -40,8 +41,10 @@ def pieces(text: str) -> list[str]:
     return PIECES.findall(text.lower())
 
 
+@lru_cache(maxsize=1)
 def load(path: str):
-    """The tokeniser in the file, without truncation or padding."""
+    """The tokeniser in the file, without truncation or padding; a worker process keeps the last one."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core; threads of its own cost memory
     from tokenizers import Tokenizer
 
     tokeniser = Tokenizer.from_file(path)
@@ -50,6 +53,13 @@ def load(path: str):
     return tokeniser
 
 
+@lru_cache(maxsize=1)
+def vocabulary_pieces(path: str) -> np.ndarray:
+    """The piece of every token id."""
+    tokeniser = load(path)
+    return np.array([tokeniser.id_to_token(i) for i in range(tokeniser.get_vocab_size())], object)
+
+
 def numbered(texts: list[str | None]) -> tuple[list[str], list[np.ndarray]]:
     """Distinct pieces in the order they first come, and each text as places among them."""
     places = defaultdict(int)
@@ -153,8 +163,7 @@ def encode(docs: DataFrame, path: str) -> DataFrame:
         rows = unpacked(part)
         own, texts = numbered(rows.column("text").to_pylist())
         tokens, places = ids_by_position(own, words, ranges)
-        tokeniser = load(path)
-        piece = np.array([tokeniser.id_to_token(i) for i in range(tokeniser.get_vocab_size())], object)
+        piece = vocabulary_pieces(path)
         ids, decoded = [], []
         for at in texts:
             since, sizes = places[at, 0], places[at, 1] - places[at, 0]
