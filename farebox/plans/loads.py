@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farebox.functions.fields import batch_month, batch_year
@@ -153,6 +153,17 @@ def replace_batches(
     return batch_counts(result)
 
 
+def load_history(tables: list[tuple[str, BatchTable]]) -> DataFrame:
+    """Every committed load of each named table and batch; replaced loads keep their row."""
+    by_batch = Window.partitionBy("table_name", BATCH)
+    loads = union_all([table.log().withColumn("table_name", F.lit(name)) for name, table in tables])
+    number = F.row_number().over(by_batch.orderBy("committed_at", "load")).cast("int")
+    return loads.withColumn("load_number", number).select(
+        "table_name", BATCH, "load_number", F.timestamp_millis("committed_at").alias("committed_at"), "num_rows",
+        (F.col("load_number") == F.max("load_number").over(by_batch)).alias("is_current"),
+    )
+
+
 def land_records(spark: SparkSession, raw: DataFrame, service: str, root: str) -> str:
     """Write a service's records as typed Parquet partitioned by year and month of the batch.
 
@@ -242,6 +253,17 @@ def run_replace_batches(spark: SparkSession, source_dir: str) -> DataFrame:
     return replace_batches(spark, source_dir, "yellow", [None, again, again], run_dir(spark, "tables"))
 
 
+def run_load_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Load every batch of every service, then March and July again, and list all loads."""
+    root, tables = run_dir(spark, "tables"), []
+    for service in SERVICES:
+        raw = read_records(spark, source_dir, service)
+        load_service(spark, raw, service, root)
+        again = [b for b in batch_names(raw) if b.endswith(("-03.csv.gz", "-07.csv.gz"))]
+        tables.append((spec(service).table_name, load_service(spark, raw, service, root, batches=again).table))
+    return load_history(tables)
+
+
 def run_cleaning_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rows per batch before and after cleaning, written as a table and read back."""
     src = TripSource(spark, source_dir)

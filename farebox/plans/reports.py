@@ -127,6 +127,18 @@ def borough_revenue(trips: DataFrame, zones: DataFrame) -> DataFrame:
     )
 
 
+def zone_flow_matrix(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Trips and revenue between boroughs per batch month; trips with an unknown zone id drop out."""
+    from farebox.functions.fields import batch_month, batch_year
+
+    ends = [zones.select(F.col("LocationID").alias(f"{e}_location_id"), F.col("Borough").alias(f"{e}_borough")) for e in ("pickup", "dropoff")]
+    joined = trips.join(ends[0], "pickup_location_id").join(ends[1], "dropoff_location_id")
+    batch = F.col("source_file")
+    return joined.groupBy(batch_year(batch).alias("year"), batch_month(batch).alias("month"), "pickup_borough", "dropoff_borough").agg(
+        F.count(F.lit(1)).alias("trips"), money_sum(F.col("total_amount")).alias("revenue")
+    )
+
+
 def payment_type_share(trips: DataFrame) -> DataFrame:
     counts = trips.groupBy("service", "source_file", "payment_type").agg(F.count(F.lit(1)).alias("trips"))
     batch = Window.partitionBy("service", "source_file")  # over aggregated rows only
@@ -306,6 +318,11 @@ def run_borough_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     return borough_revenue(trips, _zones(spark, source_dir))
 
 
+def run_zone_flow_matrix(spark: SparkSession, source_dir: str) -> DataFrame:
+    trips = _trips(spark, source_dir, ["pickup_location_id", "dropoff_location_id", "total_amount"])
+    return zone_flow_matrix(trips, _zones(spark, source_dir))
+
+
 def run_payment_type_share(spark: SparkSession, source_dir: str) -> DataFrame:
     return payment_type_share(_trips(spark, source_dir, ["payment_type"], TAXI))
 

@@ -29,6 +29,23 @@ def test_growth_keeps_years_apart(spark):
     assert found == {(12, 2, None), (1, 3, 2), (12, 1, None)}
 
 
+def test_flows_between_boroughs(spark):
+    kinds = "service string, source_file string, pickup_location_id long, dropoff_location_id long, total_amount double"
+    batch = "green_tripdata_2019-02.csv.gz"
+    trips = spark.createDataFrame([("green", batch, 1, 2, 0.1), ("green", batch, 1, 2, 0.2), ("fhv", batch, 2, 1, None), ("green", batch, 1, 9, 5.0)], kinds)
+    zones = spark.createDataFrame([(1, "Queens"), (2, "Bronx")], "LocationID long, Borough string")
+    found = {tuple(r) for r in reports.zone_flow_matrix(trips, zones).collect()}
+    assert found == {(2019, 2, "Queens", "Bronx", 2, 0.3), (2019, 2, "Bronx", "Queens", 1, None)}
+
+
+def test_load_history_keeps_replaced_loads(spark):
+    table = BatchTable(spark, run_dir(spark, "test"), [("n", "bigint")])
+    for names in (["a", "b"], ["a"]):
+        table.write_batches(spark.createDataFrame([(1, n) for n in names], f"n bigint, {BATCH} string"))
+    found = {(r.source_file, r.load_number, r.num_rows, r.is_current) for r in loads.load_history([("t", table)]).collect()}
+    assert found == {("a", 1, 1, False), ("a", 2, 1, True), ("b", 1, 1, True)}
+
+
 def raw_green(spark, rows):
     empty = dict.fromkeys(["source_file", *spec("green").raw_columns])
     usual = {"source_file": "green_tripdata_2019-01.csv.gz", "lpep_pickup_datetime": "2019-01-01 00:00:00", "lpep_dropoff_datetime": "2019-01-01 00:10:00"}
