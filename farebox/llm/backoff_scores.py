@@ -11,6 +11,8 @@ shorter context is used, at a discount.
 
 from __future__ import annotations
 
+import zlib
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +25,15 @@ BUCKET, RANGE = 8_000_000, 4_000_000
 ORDER, DISCOUNT = 2, 0.4
 
 
+def _packed(counts: np.ndarray) -> bytes:
+    """Counts, most of them small, in little space."""
+    return zlib.compress(counts.astype(np.int64).tobytes(), 1)
+
+
+def _unpacked(packed: bytes) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(packed), np.int64)
+
+
 def _grams(flat: np.ndarray, starts: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the n-grams inside the texts, and the position of each one's last word."""
     found = windows(flat, n)
@@ -52,19 +63,19 @@ def count_grams(buckets: DataFrame, order: int, ranges: int) -> DataFrame:
         for n in range(1, order + 1):
             values, counts, _ = _numbered(_grams(flat, starts, n)[0])
             edges = np.searchsorted((values >> half) * np.uint64(ranges) >> half, np.arange(ranges + 1, dtype=np.uint64))
-            rows += [(part.column("_bucket")[0].as_py(), n, r, values[a:b].tobytes(), counts[a:b].astype(np.int32).tobytes()) for r, (a, b) in enumerate(zip(edges[:-1], edges[1:], strict=True)) if a < b]
+            rows += [(part.column("_bucket")[0].as_py(), n, r, values[a:b].tobytes(), _packed(counts[a:b])) for r, (a, b) in enumerate(zip(edges[:-1], edges[1:], strict=True)) if a < b]
         kinds = {"_bucket": pa.int64(), "n": pa.int32(), "range": pa.int64(), "hashes": pa.binary(), "counts": pa.binary()}
         return pa.table([pa.array(c, k) for c, k in zip(zip(*rows, strict=True) if rows else [[]] * 5, kinds.values(), strict=True)], names=list(kinds))
 
     def add(part: pa.Table) -> pa.Table:
         hashes, counts = (part.column(c).to_pylist() for c in ("hashes", "counts"))
         _, _, place = _numbered(np.frombuffer(b"".join(hashes), np.uint64))
-        totals = np.bincount(place, np.frombuffer(b"".join(counts), np.int32)).astype(np.int64)[place]
+        totals = np.bincount(place, np.concatenate([_unpacked(c) for c in counts])).astype(np.int64)[place]
         ends = np.cumsum([len(h) // 8 for h in hashes])
-        own = pa.array([t.tobytes() for t in np.split(totals, ends[:-1])], pa.binary())
+        own = pa.array([_packed(t) for t in np.split(totals, ends[:-1])], pa.binary())
         return part.select(["_bucket", "n", "range"]).append_column("totals", own)
 
-    sent = buckets.select("_bucket", "text").groupBy("_bucket").applyInArrow(send, "_bucket long, n int, range long, hashes binary, counts binary")
+    sent = buckets.groupBy("_bucket").applyInArrow(send, "_bucket long, n int, range long, hashes binary, counts binary")
     return sent.groupBy("n", "range").applyInArrow(add, "_bucket long, n int, range long, totals binary")
 
 
@@ -91,7 +102,7 @@ def score(docs: DataFrame, order: int = ORDER, discount: float = DISCOUNT) -> Da
             held = counted.filter(pa.array(orders == n)).column("totals").to_pylist()
             # the same n-gram in the same text: its own count is taken off
             _, own, mine = _numbered(place * len(starts) + text[last])
-            others = np.frombuffer(b"".join(held), np.int64)[place] - own[mine]
+            others = np.concatenate([np.zeros(0, np.int64), *map(_unpacked, held)])[place] - own[mine]
             if n == 1:
                 result[last] = np.log(np.maximum(others, 1) / max(1, sizes))
             else:
