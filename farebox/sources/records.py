@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.functions.fields import bad_sql, batch_month, batch_year, parsed_type, typed_sql
-from farebox.specs import BATCH, RECORD_TABLES, SERVICES, WHOLE, ZONE_TABLE, spec
+from farebox.specs import BATCH, RECORD_TABLES, SERVICES, TIME, WHOLE, ZONE_TABLE, spec
 
 
 def record_path(source_dir: str, service: str) -> str:
@@ -86,7 +86,7 @@ def conform_types(df: DataFrame, service: str) -> DataFrame:
 
     Text is read with the field rule. A whole-number field stored as double must hold whole
     values (anything else fails the job, naming the column) and becomes bigint. Amounts become
-    double, and time text becomes ``timestamp_ntz``.
+    double, and time text becomes ``timestamp_ntz``. A time column without values may have any type.
     """
     s = spec(service)
     types = dict((f.name, f.dataType.simpleString()) for f in df.schema.fields)
@@ -104,6 +104,8 @@ def conform_types(df: DataFrame, service: str) -> DataFrame:
                 f"WHEN `{c}` = floor(`{c}`) THEN CAST(`{c}` AS BIGINT) "
                 f"ELSE CAST(raise_error({message}) AS BIGINT) END AS `{c}`"
             )
+        elif kind == TIME and not have.startswith("timestamp"):
+            exprs.append(f"CAST(CAST(`{c}` AS STRING) AS {parsed_type(kind)}) AS `{c}`")
         else:
             exprs.append(f"CAST(`{c}` AS {parsed_type(kind)}) AS `{c}`")
     return df.selectExpr(*exprs)
