@@ -5,30 +5,30 @@ its progress in a checkpoint folder, so a restart resumes where the last committ
 ended: it neither skips nor repeats input.
 
 * landing appends typed rows to a Parquet file sink (exactly-once through the sink's log);
-* deduplication keeps, per batch, one row per distinct typed line in the state store;
+* deduplication keeps, per batch, a digest of each distinct typed line in the state store;
 * running totals (pickups per hour, revenue per zone) are stateful aggregations with no
-  watermark, since no row may be dropped for arriving late; each trigger rewrites the small
-  result table (one row per service-hour or per zone name);
-* incremental curation stages typed rows per batch and, for each micro-batch, re-curates only
-  the batches it touched and replaces them in the stored table, so after the last trigger the
-  table equals the batch job's output.
+  watermark, since no row may be dropped for arriving late; each trigger writes the small
+  result table (one row per service-hour or per zone name) anew beside the earlier ones;
+* incremental curation stages typed rows per batch and publishes a batch to the stored table once
+  all its lines have arrived, so readers never see a part of a batch, and after the last trigger
+  the table equals the batch job's output.
 
-Deduplication state holds every distinct line seen; for large inputs use a disk-backed state
+Deduplication state grows with the distinct lines seen, by a digest for each; for large inputs use a disk-backed state
 store (RocksDB), which :func:`prefer_disk_state` selects unless the session chose one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.functions.fields import batch_month, batch_year, cents
+from farebox.functions.fields import batch_month, batch_year, cents, typed_sql
 from farebox.functions.time_features import hour_start
 from farebox.operators.cleaning import curate, positive_condition
 from farebox.operators.tables import BatchTable
 from farebox.session import run_dir
-from farebox.sources.records import typed_records
-from farebox.specs import BATCH, RECORD_TABLES, SERVICES, spec
+from farebox.sources.records import read_records, typed_records
+from farebox.specs import BATCH, RECORD_TABLES, SERVICES, TEXT, spec
 
 STATE_STORE_KEY = "spark.sql.streaming.stateStore.providerClass"
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -61,7 +61,14 @@ def _run(query) -> None:
 
 def dedup_stream(typed: DataFrame) -> DataFrame:
     """Keep the first of each group of rows equal in every typed field, within a batch."""
-    return typed.dropDuplicates(typed.columns)
+    return typed.withColumn("_line", line_digest(typed)).dropDuplicates([BATCH, "_line"]).drop("_line")
+
+
+def line_digest(typed: DataFrame) -> Column:
+    """A digest of all typed fields. Missing fields are left out by name, so they differ from any text."""
+    # adding zero makes 0.0 of -0.0, which equals it
+    fields = [(F.col(c) + F.lit(0.0)).alias(c) if kind == "double" else F.col(c) for c, kind in typed.dtypes]
+    return F.unhex(F.sha2(F.to_json(F.struct(*fields)), 256))
 
 
 def curated_counts_stream(typed: DataFrame, service: str) -> DataFrame:
@@ -109,15 +116,11 @@ def run_stream_land_new_files(spark: SparkSession, source_dir: str) -> DataFrame
 def dedup_records_stream(records: DataFrame, service: str) -> DataFrame:
     """Distinct lines per batch, as raw text; the key is the typed line (missing equals missing)."""
     s = spec(service)
-    keys = {f"_key{i}": e for i, e in enumerate(_typed_exprs(service))}
-    return records.withColumns(keys).dropDuplicates(list(keys)).select(BATCH, *s.raw_columns)
-
-
-def _typed_exprs(service: str):
-    from farebox.functions.fields import typed
-
-    s = spec(service)
-    return [F.col(BATCH)] + [typed(c, kind) for c, kind in s.raw]
+    fields = [BATCH, *s.raw_columns]
+    raw = records.select(*fields, F.struct(*fields).alias("_raw"))
+    typed = raw.select("_raw", *[F.expr(typed_sql(c, kind)).alias(c) for c, kind in ((BATCH, TEXT), *s.raw)])
+    keyed = typed.select("_raw", line_digest(typed.drop("_raw")).alias("_line"))
+    return keyed.select("_raw.*", "_line").dropDuplicates([BATCH, "_line"]).drop("_line")
 
 
 def run_stream_dedup_records(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -139,13 +142,21 @@ def run_stream_dedup_records(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---- running totals --------------------------------------------------------------------------
 
 
-def _overwrite_each_trigger(path: str):
-    def write(batch: DataFrame, _epoch: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+def _write_totals(path: str):
+    """Each trigger's totals become one file of their own, which appears whole; a replay writes the same file."""
+
+    def write(batch: DataFrame, epoch: int) -> None:
+        batch.repartition(1).write.mode("overwrite").parquet(f"{path}/trigger={epoch}")
 
     return write
 
 
+def latest_totals(spark: SparkSession, path: str) -> DataFrame:
+    """The totals of the last trigger that finished."""
+    totals = spark.read.parquet(path)
+    return totals.where(F.col("trigger") == F.lit(totals.agg(F.max("trigger")).first()[0])).drop("trigger")
+
+
 def hourly_pickups_stream(streams: dict[str, DataFrame]) -> DataFrame:
     parts = []
     for service, records in streams.items():
@@ -167,13 +178,13 @@ def run_stream_hourly_pickups(spark: SparkSession, source_dir: str) -> DataFrame
     agg = hourly_pickups_stream({s: _table_stream(spark, source_dir, s) for s in SERVICES})
     query = (
         agg.writeStream.outputMode("complete")
-        .foreachBatch(_overwrite_each_trigger(out))
+        .foreachBatch(_write_totals(out))
         .option("checkpointLocation", f"{root}/_checkpoints/hourly")
         .trigger(availableNow=True)
         .start()
     )
     _run(query)
-    return spark.read.parquet(out).select("service", "window_start", "trips")
+    return latest_totals(spark, out).select("service", "window_start", "trips")
 
 
 def zone_revenue_stream(streams: dict[str, DataFrame], zones: DataFrame) -> DataFrame:
@@ -199,51 +210,53 @@ def run_stream_zone_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     agg = zone_revenue_stream({s: _table_stream(spark, source_dir, s) for s in ("green", "yellow")}, zones)
     query = (
         agg.writeStream.outputMode("complete")
-        .foreachBatch(_overwrite_each_trigger(out))
+        .foreachBatch(_write_totals(out))
         .option("checkpointLocation", f"{root}/_checkpoints/zone_revenue")
         .trigger(availableNow=True)
         .start()
     )
     _run(query)
-    return spark.read.parquet(out).select("zo", (F.col("total_cents") / F.lit(100.0)).alias("total"))
+    return latest_totals(spark, out).select("zo", (F.col("total_cents") / F.lit(100.0)).alias("total"))
 
 
 # ---- incremental curation --------------------------------------------------------------------
 
 
 class IncrementalCuration:
-    """foreachBatch handler: stage a micro-batch, then re-curate and replace the batches it touched.
+    """foreachBatch handler: stage a micro-batch, then publish the batches that have arrived whole.
 
-    Both steps are idempotent, so a micro-batch replayed after a failure changes nothing:
-    staging overwrites its own (batch, epoch) partitions, and a batch's new load supersedes
+    ``lines`` (source_file, lines) says how many lines each batch has. A batch that it doesn't list
+    stays staged. Both steps are idempotent, so a micro-batch replayed after a failure changes
+    nothing: staging overwrites its own (batch, epoch) partitions, and a batch's new load supersedes
     the previous one in the stored table.
     """
 
-    def __init__(self, spark: SparkSession, service: str, root: str):
-        self.service = service
+    def __init__(self, lines: DataFrame, service: str, root: str):
+        self.lines, self.service = lines, service
         self.staging = f"{root}/_staging/{service}"
         s = spec(service)
-        self.table = BatchTable(spark, f"{root}/{s.table_name}", list(s.stored))
+        self.table = BatchTable(lines.sparkSession, f"{root}/{s.table_name}", list(s.stored))
 
     def __call__(self, batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
         typed = typed_records(batch, self.service).withColumn("epoch", F.lit(epoch))
-        touched = sorted(r[0] for r in typed.select(BATCH).distinct().collect())  # one per export file
-        if not touched:
-            return
         (
             typed.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(BATCH, "epoch")
             .parquet(self.staging)
         )
-        staged = spark.read.parquet(self.staging).where(F.col(BATCH).isin(touched)).drop("epoch")
-        staged = staged.select(BATCH, *spec(self.service).raw_columns)
-        self.table.write_batches(curate(staged, self.service), touched)
-
-
-def curate_stream(records: DataFrame, service: str, root: str, checkpoint: str):
-    handler = IncrementalCuration(records.sparkSession, service, root)
+        staged = batch.sparkSession.read.schema(typed.schema).parquet(self.staging)
+        touched = staged.where(F.col("epoch") == epoch).select(BATCH).distinct()
+        arrived = staged.join(touched, BATCH, "left_semi").groupBy(BATCH).agg(F.count("*").alias("arrived"))
+        whole = sorted(r[0] for r in arrived.join(self.lines, BATCH).where("arrived >= lines").select(BATCH).collect())  # one per export file
+        if whole:
+            rows = staged.where(F.col(BATCH).isin(whole)).select(BATCH, *spec(self.service).raw_columns)
+            self.table.write_batches(curate(rows, self.service), whole)
+
+
+def curate_stream(records: DataFrame, lines: DataFrame, service: str, root: str, checkpoint: str):
+    """Curate arriving ``records``; ``lines`` (source_file, lines) tells when a batch is whole."""
+    handler = IncrementalCuration(lines, service, root)
     query = (
         records.writeStream.foreachBatch(handler)
         .option("checkpointLocation", checkpoint)
@@ -255,8 +268,9 @@ def curate_stream(records: DataFrame, service: str, root: str, checkpoint: str):
 
 def run_stream_curate_yellow(spark: SparkSession, source_dir: str) -> DataFrame:
     root = run_dir(spark, "stream-curate")
+    lines = read_records(spark, source_dir, "yellow").groupBy(BATCH).agg(F.count("*").alias("lines"))
     query, table = curate_stream(
-        _table_stream(spark, source_dir, "yellow"), "yellow", root, f"{root}/_checkpoints/curate_yellow"
+        _table_stream(spark, source_dir, "yellow"), lines, "yellow", root, f"{root}/_checkpoints/curate_yellow"
     )
     _run(query)
     return table.read().select(*spec("yellow").stored_columns)

@@ -38,10 +38,15 @@ def test_curate_stream_with_restart(spark, odd):
     inbox = tempfile.mkdtemp(prefix="farebox-inbox-")
     root = tempfile.mkdtemp(prefix="farebox-stream-")
     checkpoint = f"{root}/_checkpoint"
+    lines = read_records(spark, odd, "yellow").groupBy(BATCH).agg(F.count("*").alias("lines"))
+    sizes = {r[BATCH]: r.lines for r in lines.collect()}
     for upto in (2, 4, 6):  # three runs, each stopped after what had arrived
         _feed(files, inbox, upto)
-        query, table = jobs.curate_stream(jobs.record_stream(spark, inbox, "yellow"), "yellow", root, checkpoint)
+        query, table = jobs.curate_stream(jobs.record_stream(spark, inbox, "yellow"), lines, "yellow", root, checkpoint)
         query.awaitTermination()
+        arrived = spark.read.parquet(inbox).groupBy(BATCH).count().collect()
+        published = {r[0] for r in table.read().select(BATCH).distinct().collect()}
+        assert published <= {r[0] for r in arrived if r[1] == sizes[r[0]]}  # no part of a batch is seen
     got = table.read().select(*spec("yellow").stored_columns)
     want = TripSource(spark, odd).curated("yellow").select(*spec("yellow").stored_columns)
     same_rows(rows_of(got), [tuple(r) for r in want.collect()])
