@@ -15,7 +15,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from farebox.functions.fields import batch_month, batch_year
+from farebox.functions.fields import bad_sql, batch_month, batch_year
 from farebox.operators.cleaning import curate
 from farebox.operators.tables import BatchTable
 from farebox.plans.quality import cleaning_audit, quarantine_counts, rejected_rows
@@ -102,6 +102,32 @@ def load_service(
     return LoadResult(service, table, loaded, rejected, written)
 
 
+def load_good_batches(spark: SparkSession, raw: DataFrame, service: str, root: str) -> DataFrame:
+    """Load every batch whose present fields can all be typed, and keep the bad lines of the others.
+
+    One row for each batch: service, source_file, lines, bad_lines (with at least one bad field), loaded,
+    and num_rows, what the stored table holds of it afterwards. A rejected batch keeps what an earlier
+    load stored. Its bad lines are written as given to ``root``/rejected/``service`` for repair.
+    """
+    bad = F.expr(" OR ".join(bad_sql(c, kind) for c, kind in spec(service).raw))
+    checked = raw.groupBy(BATCH).agg(F.count("*").alias("lines"), F.count_if(bad).alias("bad_lines")).collect()  # one per export
+    rejected = [r[BATCH] for r in checked if r.bad_lines]
+    if rejected:
+        (
+            raw.where(F.col(BATCH).isin(rejected) & bad)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(BATCH)
+            .parquet(f"{root.rstrip('/')}/rejected/{service}")
+        )
+    result = load_service(spark, raw, service, root, batches=[r[BATCH] for r in checked if not r.bad_lines])
+    report = spark.createDataFrame(checked, f"{BATCH} string, lines bigint, bad_lines bigint")
+    return report.join(result.table.stats(), BATCH, "left").select(
+        F.lit(service).alias("service"), BATCH, "lines", "bad_lines", (F.col("bad_lines") == 0).alias("loaded"),
+        F.coalesce("num_rows", F.lit(0)).cast("bigint").alias("num_rows"),
+    )
+
+
 def load_zones(spark: SparkSession, zones: DataFrame, root: str) -> DataFrame:
     """Overwrite the zone table with the lookup, values exactly as given."""
     path = f"{root.rstrip('/')}/{ZONE_TABLE_NAME}"

@@ -1,8 +1,9 @@
-"""Batches that land with their own column types and are united in the declared ones."""
+"""Batches that land with their own column types, and batches with fields that no type fits."""
 
 import pytest
 
 from farebox.plans.drifting_types import unite_batches
+from farebox.plans.loads import load_good_batches
 from farebox.sources.records import record_schema
 
 TIMES = ("2019-01-01 10:00:00", "2019-01-01 10:20:00")
@@ -45,3 +46,11 @@ def test_no_exports(spark, tmp_path):
 def test_present_text_in_a_number_column_fails(spark, tmp_path):
     with pytest.raises(Exception, match="PUlocationID"):
         unite_batches(exports(spark, [("odd", "B1", *TIMES, "seven", "8", "1", "B1")]), "fhv", str(tmp_path))
+
+
+def test_one_damaged_batch_stops_no_other(spark, tmp_path):
+    good, damaged = ("good", "B1", *TIMES, "7", "8", "1", "B1"), ("damaged", "B1", *TIMES, "7x", "8", "1", "B1")
+    raw = exports(spark, [good, good, damaged, ("damaged", "B1", *TIMES, "7", "8", "1", "B1")])
+    report = {r.source_file: r[2:] for r in load_good_batches(spark, raw, "fhv", str(tmp_path)).collect()}
+    assert report == {"good": (2, 0, True, 1), "damaged": (2, 1, False, 0)}
+    assert [r.PUlocationID for r in spark.read.parquet(f"{tmp_path}/rejected/fhv").collect()] == ["7x"]
