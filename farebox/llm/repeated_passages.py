@@ -5,6 +5,9 @@ together, each is keyed by the smallest hash of the 32-byte runs inside it. Neig
 share their key and travel as one stretch of text; stretches whose key is found nowhere else are
 settled unless they hold its run twice, and equal stretches are sent once, with their number. What is left is dealt into buckets by
 key, and each bucket merges the Burrows-Wheeler transforms of its shards to find the repeated strings.
+
+Where very many documents share a line, its key has as many different surroundings and would outgrow
+any bucket. The strings of such keys are dealt one by one, by digests of their own, and counted.
 """
 
 from __future__ import annotations
@@ -22,9 +25,12 @@ from farebox.llm.texts import as_bytes, checkpointed
 
 #: Bytes of the runs whose hashes are keys.
 RUN = 32
-#: Bytes of text in a bucket on average; bounds the memory of a task.
+#: Bytes of text in a bucket on average, and of one key in a bucket at most; bounds the memory of a task.
 BUCKET = 1_000_000
 
+#: Strings in a batch of those dealt one by one.
+STRINGS = 1 << 16
+
 STRETCH = pa.struct([("key", pa.int64()), ("digest", pa.int64()), ("since", pa.int32()), ("size", pa.int32()), ("twice", pa.bool_())])
 
 
@@ -60,6 +66,42 @@ def stretches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.StructArray.from_arrays([pa.array(c, f.type) for c, f in zip(columns, STRETCH, strict=True)], fields=list(STRETCH)))
 
 
+def single_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for every string of LENGTH bytes in stretches (key, digest, times, bytes): its own digest, and where it starts."""
+    import xxhash
+
+    for batch in batches:
+        texts = as_bytes(batch.column("bytes"))
+        ends = np.cumsum([len(t) - LENGTH + 1 for t in texts], dtype=np.int64)
+        for since in range(0, int(ends[-1]) if len(ends) else 0, STRINGS):
+            number = np.arange(since, min(since + STRINGS, ends[-1]))
+            row = np.searchsorted(ends, number, "right")
+            at = number - np.r_[0, ends][row]
+            strings = [xxhash.xxh3_128_digest(texts[i][a : a + LENGTH]) for i, a in zip(row.tolist(), at.tolist(), strict=True)]
+            own = [batch.column(c).take(pa.array(row)) for c in ("key", "digest", "times")]
+            yield pa.RecordBatch.from_arrays([pa.array(strings, pa.binary()), *own, pa.array(at, pa.int32())], ["string", "key", "digest", "times", "at"])
+
+
+def joined_starts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The runs (first, last) that each list of starts forms."""
+    for batch in batches:
+        found = []
+        for starts in batch.to_pylist():
+            starts = np.sort(np.array(starts, np.int64))
+            gaps = np.flatnonzero(np.diff(starts) > 1)
+            found.append([{"first": a, "last": b} for a, b in zip(starts[np.r_[0, gaps + 1]].tolist(), starts[np.r_[gaps, -1]].tolist(), strict=True)])
+        yield pa.array(found, pa.list_(pa.struct([("first", pa.int32()), ("last", pa.int32())])))
+
+
+def crowded_runs(kinds: DataFrame) -> DataFrame:
+    """Like :func:`repeated_starts` for stretches whose keys outgrow a bucket; no task gathers a key."""
+    strings = kinds.select("key", "digest", "times", "bytes").mapInArrow(single_strings, "string binary, key long, digest long, times long, at int")
+    # equal strings have one key; joined by both, they are dealt anew, which lets Spark split a string that very many stretches hold
+    again = strings.groupBy("string").agg(F.sum("times").alias("n"), F.min("key").alias("key")).where("n > 1").select("string", "key")
+    starts = strings.join(again, ["string", "key"], "left_semi").groupBy("key", "digest").agg(F.collect_list("at").alias("starts"))
+    return starts.select("key", "digest", F.arrow_udf(joined_starts, "array<struct<first:int,last:int>>")("starts").alias("runs"))
+
+
 def repeated_starts(part: pd.DataFrame) -> pd.DataFrame:
     """key, digest and the runs (first, last) of repeated strings' starts in each stretch of a bucket."""
     found = []
@@ -93,14 +135,15 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     places = texts.select("doc_id", F.explode(F.arrow_udf(stretches, "array<struct<key:long,digest:long,since:int,size:int,twice:boolean>>").asNondeterministic()("text")).alias("s")).select("doc_id", "s.*")
-    shared = places.groupBy("key").agg((F.count("*") + F.max(F.col("twice").cast("int"))).alias("n")).where("n > 1").select("key")
-    held = checkpointed(places.join(shared, "key", "left_semi").drop("twice"))
-    kinds = held.groupBy("key", "digest").agg(F.count("*").alias("times"), F.min(F.struct("doc_id", "since", "size")).alias("at"))
+    shared = places.groupBy("key").agg((F.count("*") + F.max(F.col("twice").cast("int"))).alias("n"), (F.sum("size") > BUCKET).alias("crowded"))
+    held = checkpointed(places.join(shared.where("n > 1").drop("n"), "key").drop("twice"))
+    kinds = held.groupBy("key", "digest", "crowded").agg(F.count("*").alias("times"), F.min(F.struct("doc_id", "since", "size")).alias("at"))
     total = held.agg(F.sum("size")).first()[0] or 0
-    kinds = kinds.select("key", "digest", "times", "at.*").join(texts, "doc_id")
+    kinds = kinds.select("key", "digest", "crowded", "times", "at.*").join(texts, "doc_id")
     piece = F.substring(F.col("text").cast("binary"), F.col("since") + 1, F.col("size"))
-    kinds = kinds.select("key", "digest", "times", piece.alias("bytes"), F.pmod(F.xxhash64("key"), F.lit(total // BUCKET + 1)).alias("bucket"))
-    runs = kinds.groupBy("bucket").applyInPandas(repeated_starts, "key long, digest long, runs array<struct<first:int,last:int>>")
+    kinds = kinds.select("key", "digest", "crowded", "times", piece.alias("bytes"), F.pmod(F.xxhash64("key"), F.lit(total // BUCKET + 1)).alias("bucket"))
+    runs = kinds.where("not crowded").groupBy("bucket").applyInPandas(repeated_starts, "key long, digest long, runs array<struct<first:int,last:int>>")
+    runs = runs.unionByName(crowded_runs(kinds.where("crowded")))
     spans = held.join(runs, ["key", "digest"]).select("doc_id", "since", F.explode("runs").alias("r"))
     span = F.struct((F.col("since") + F.col("r.first")).alias("start"), (F.col("since") + F.col("r.last") + LENGTH).alias("end"))
     spans = spans.groupBy("doc_id").agg(F.collect_list(span).alias("spans"))

@@ -1,5 +1,6 @@
 """Exact, near and passage-level deduplication against brute force over every pair or position."""
 
+import random
 import re
 from collections import Counter, defaultdict
 
@@ -60,7 +61,12 @@ def test_dense_group_is_one_component(spark):
     assert {r.component_id for r in found.collect()} == {0}
 
 
-def test_repeated_passages(docs, texts, no_docs):
+def prose(seed, words):
+    chosen = random.Random(seed)
+    return " ".join("".join(chosen.choices("abcdefghij", k=5)) for _ in range(words))
+
+
+def without_repeats(texts):
     data = {i: (t or "").encode() for i, t in texts.items()}
     times = Counter(t[q : q + 200] for t in data.values() for q in range(len(t) - 199))
     expected = {}
@@ -71,6 +77,28 @@ def test_repeated_passages(docs, texts, no_docs):
                 gone[q : q + 200] = True
         runs = int((np.diff(np.r_[0, gone.astype(int)]) > 0).sum())
         expected[i] = (len(t), bytes(b for b, g in zip(t, gone, strict=True) if not g), runs)
+    return expected
+
+
+def test_repeated_passages(docs, texts, no_docs):
     found = repeated_passages.remove_repeats(docs)
-    assert {r.doc_id: (r.n_bytes, bytes(r.kept), r.n_spans) for r in found.collect()} == expected
+    assert {r.doc_id: (r.n_bytes, bytes(r.kept), r.n_spans) for r in found.collect()} == without_repeats(texts)
     assert repeated_passages.remove_repeats(no_docs).count() == 0
+
+
+def test_common_line_fits_the_buckets(spark, monkeypatch):
+    # made-up texts around one line that all share; every tenth also shares what stands before it with the next
+    line = prose(1, 40)[:120]
+    texts = {i: f"{prose(1000 + i, 40)}\n{prose(2000 + i - (i % 10 == 1), 20)}\n{line}\n{prose(3000 + i, 40)}" for i in range(1000)}
+    size, merged = 10_000, repeated_passages.repeated_starts
+
+    def bounded(part):
+        assert part["bytes"].str.len().sum() <= 5 * size
+        return merged(part)
+
+    monkeypatch.setattr(repeated_passages, "BUCKET", size)
+    monkeypatch.setattr(repeated_passages, "repeated_starts", bounded)
+    found = repeated_passages.remove_repeats(spark.createDataFrame(list(texts.items()), "doc_id long, text string"))
+    expected = without_repeats(texts)
+    assert sum(n for _, _, n in expected.values()) >= 60
+    assert {r.doc_id: (r.n_bytes, bytes(r.kept), r.n_spans) for r in found.collect()} == expected
