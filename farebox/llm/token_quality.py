@@ -53,6 +53,14 @@ SCRIPT_BANDS = {
     "other": Band(0.2, 8.0, 1.0, 4.5),
 }
 
+#: The letters of each script.
+SCRIPT_LETTERS = {
+    "latin": r"[\p{L}&&\p{IsLatin}]",
+    "cyrillic": r"[\p{L}&&\p{IsCyrillic}]",
+    "han": r"[\p{L}&&[\p{IsHan}\p{IsHiragana}\p{IsKatakana}]]",
+    "other": r"[\p{L}&&[^\p{IsLatin}\p{IsCyrillic}\p{IsHan}\p{IsHiragana}\p{IsKatakana}]]",
+}
+
 FIGURES = pa.struct(
     [(n, pa.int64()) for n in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_tokens")]
     + [(n, pa.float64()) for n in ("chars_per_token", "byte_share", "token_entropy")]
@@ -161,14 +169,9 @@ def measure(vocabulary: str):
 
 
 def script_of(text: str | Column) -> Column:
-    """The script that the text's first letter belongs to."""
-    first = F.regexp_extract(text, r"(\p{L})", 1)
-    return (
-        F.when(first.rlike(r"\p{IsLatin}"), "latin")
-        .when(first.rlike(r"\p{IsCyrillic}"), "cyrillic")
-        .when(first.rlike(r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}]"), "han")
-        .otherwise("other")
-    )
+    """The script that most letters of the text belong to; "other" if it has none."""
+    counts = [F.struct(F.regexp_count(text, F.lit(letters)).alias("n"), F.lit(name).alias("script")) for name, letters in SCRIPT_LETTERS.items()]
+    return F.greatest(*counts)["script"]
 
 
 def within(band: Band, q: str) -> Column:
@@ -183,10 +186,7 @@ def within(band: Band, q: str) -> Column:
 
 def in_band(q: str, text: str = "text", lang: str | None = "lang") -> Column:
     """Whether the figures in ``q`` lie inside the band of the text's language or else its script."""
-    verdict = F.lit(None).cast("boolean")
-    script = script_of(text)
-    for name, band in SCRIPT_BANDS.items():
-        verdict = F.coalesce(verdict, F.when(script == name, within(band, q)))
+    verdict = F.create_map(*chain.from_iterable((F.lit(name), within(band, q)) for name, band in SCRIPT_BANDS.items()))[script_of(text)]
     if lang is None:
         return verdict
     for name, band in LANGUAGE_BANDS.items():

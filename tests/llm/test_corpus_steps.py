@@ -2,6 +2,7 @@
 
 import math
 import os
+import random
 import re
 import zlib
 from collections import Counter
@@ -38,6 +39,21 @@ def test_quality_separates_held_out_labels(spark, sf01, tokenizers):
     assert kept[1] > 0.99 and kept.get(0, 0) < 0.5
 
 
+def test_script_is_that_of_most_letters(spark, tokenizers):
+    # made-up words; each text begins with a Latin name
+    chosen = random.Random(5)
+    texts = {
+        script: "Acme " + " ".join("".join(chr(chosen.randrange(*letters)) for _ in range(chosen.randint(2, 4))) for _ in range(120))
+        for script, letters in {"hangul": (0xAC00, 0xD7A4), "arabic": (0x0621, 0x064B), "greek": (0x03B1, 0x03CA)}.items()
+    }
+    docs = spark.createDataFrame([(s, t, lang) for s, t in texts.items() for lang in (None, "xx")], "doc_id string, text string, lang string")
+    vocabulary = os.path.join(tokenizers, token_quality.VOCABULARY)
+    assert token_quality.keep_good(docs, vocabulary).count() == docs.count()
+    mixed = {"Привет, world, как дела": "cyrillic", "Acme 漢字かな交じり": "han", "said Ωmega": "latin", "42 !": "other", None: "other"}
+    rows = spark.createDataFrame([(t,) for t in mixed], "text string")
+    assert {r.text: r.script for r in rows.select("text", token_quality.script_of("text").alias("script")).collect()} == mixed
+
+
 def test_mix_meets_targets(docs, texts, no_docs):
     rows = source_mix.taken(source_mix.mix(docs, block=16)).join(docs.select("doc_id", "source"), "doc_id").collect()
     assert {r.doc_id: r.size for r in rows} == {i: len(WORD.findall(t or "")) for i, t in texts.items()}
