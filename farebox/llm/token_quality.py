@@ -5,6 +5,9 @@ shouting, encoding damage and endless repeats show up as few characters per toke
 that cut through a character (the vocabulary spells it out byte by byte), or as a low entropy of the tokens. Each
 language or script has its own band for these three figures, because vocabularies favour some.
 
+A second vocabulary spells out in single bytes whatever symbols it lacks. The share of such pieces is
+measured too, but no band uses it: it also lacks letters of clean texts in many languages.
+
 Every distinct word of a task is tokenised once; the figures count each of its occurrences.
 """
 
@@ -24,6 +27,8 @@ from pyspark.sql import functions as F
 from farebox.llm.texts import MEMORY, SPACES, WordHashes, as_bytes, in_parts, windows
 
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
+#: A vocabulary with byte fallback.
+PIECE_VOCABULARY = "piece_bpe_32k.model"
 #: How the vocabulary's own tokeniser splits a text into pieces.
 PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SYMBOLS = b"#*$%&|<>"
@@ -63,11 +68,11 @@ SCRIPT_LETTERS = {
 
 FIGURES = pa.struct(
     [(n, pa.int64()) for n in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_tokens")]
-    + [(n, pa.float64()) for n in ("chars_per_token", "byte_share", "token_entropy")]
+    + [(n, pa.float64()) for n in ("chars_per_token", "byte_share", "token_entropy", "fallback_share")]
 )
 SPARK_FIGURES = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, n_tokens long, "
-    "chars_per_token double, byte_share double, token_entropy double"
+    "chars_per_token double, byte_share double, token_entropy double, fallback_share double"
 )
 
 
@@ -106,19 +111,24 @@ def vocabulary_of(path: str):
 
 
 class WordTokens:
-    """The tokens of each distinct word, kept one after another in one array."""
+    """The tokens of each distinct word, kept one after another in one array, and its pieces by the vocabulary with byte fallback."""
+
+    def __init__(self, path: str, pieces_path: str):
+        import sentencepiece
 
-    def __init__(self, path: str):
         self.model, self.cut = vocabulary_of(path)
+        self.piece_model = sentencepiece.SentencePieceProcessor(model_file=pieces_path)
+        self.is_byte = np.array([self.piece_model.is_byte(i) for i in range(self.piece_model.vocab_size())])
         self.clear()
 
     def clear(self) -> None:
         self.index: dict[bytes, int] = {}
         self.ends = np.zeros(1, np.int64)
+        self.pieces = np.zeros((0, 2), np.int32)  # how many, and how many of these are bytes
         self.tokens = np.zeros(0, np.uint16 if len(self.cut) <= 1 << 16 else np.int32)
 
-    def of(self, texts: list[list[bytes]]) -> Iterator[np.ndarray]:
-        """The tokens of each text, every word taken with a space before it."""
+    def of(self, texts: list[list[bytes]]) -> Iterator[tuple[np.ndarray, float]]:
+        """The tokens of each text, every word taken with a space before it, and the share of its pieces that are bytes."""
         if len(self.index) > MEMORY:
             self.clear()
         new = list(set().union(*texts) - self.index.keys())
@@ -126,12 +136,15 @@ class WordTokens:
             ids = [self.model.encode_ordinary(" " + w.decode()) for w in new]
             self.index.update(zip(new, range(len(self.index), len(self.index) + len(new)), strict=True))
             self.ends = np.r_[self.ends, self.ends[-1] + np.cumsum([len(x) for x in ids])]
+            pieces = self.piece_model.encode([w.decode() for w in new], num_threads=1)
+            self.pieces = np.r_[self.pieces, np.array([(len(x), np.count_nonzero(self.is_byte[x])) for x in pieces], np.int32)]
             self.tokens = np.r_[self.tokens, np.fromiter(chain.from_iterable(ids), self.tokens.dtype)]
         for words in texts:
             at = np.fromiter(map(self.index.__getitem__, words), np.int64, len(words))
             sizes = self.ends[at + 1] - self.ends[at]
             ends = np.cumsum(sizes)
-            yield self.tokens[np.arange(ends[-1] if len(ends) else 0) + np.repeat(self.ends[at] - ends + sizes, sizes)]
+            pieces, spelt = self.pieces[at].sum(axis=0)
+            yield self.tokens[np.arange(ends[-1] if len(ends) else 0) + np.repeat(self.ends[at] - ends + sizes, sizes)], float(spelt / max(pieces, 1))
 
 
 def entropy(tokens: np.ndarray) -> float:
@@ -144,22 +157,22 @@ def entropy(tokens: np.ndarray) -> float:
     return float(-(share * np.log2(share)).sum())
 
 
-def measure(vocabulary: str):
-    """A function column that measures each text (see :data:`SPARK_FIGURES`)."""
+def measure(vocabulary: str, pieces: str):
+    """A function column that measures each text (see :data:`SPARK_FIGURES`) by a byte-level vocabulary and one with byte fallback."""
 
     def figures(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        hashes, tokeniser = WordHashes(), WordTokens(vocabulary)
+        hashes, tokeniser = WordHashes(), WordTokens(vocabulary, pieces)
         for batch in batches:
             rows = []
             parts = in_parts(as_bytes(batch))
-            for text, tokens in ((t, k) for part in parts for t, k in zip(part, tokeniser.of([t.split() for t in part]), strict=True)):
+            for text, (tokens, fallback) in ((t, k) for part in parts for t, k in zip(part, tokeniser.of([t.split() for t in part]), strict=True)):
                 own, _ = hashes.of([text])
                 dense = text.translate(None, SPACES.encode())
                 chars = len(dense.decode("utf-8", "replace"))
                 n = len(tokens)
                 rows.append((
                     len(own), chars, len(text) - len(text.translate(None, SYMBOLS)), repeated_lines(text), repeated_words(own), n,
-                    chars / n if n else 0.0, float(tokeniser.cut[tokens].mean()) if n else 0.0, entropy(tokens),
+                    chars / n if n else 0.0, float(tokeniser.cut[tokens].mean()) if n else 0.0, entropy(tokens), fallback,
                 ))
             columns = zip(*rows, strict=True) if rows else [[] for _ in FIGURES]
             yield pa.StructArray.from_arrays([pa.array(c, f.type) for c, f in zip(columns, FIGURES, strict=True)], fields=list(FIGURES))
@@ -194,14 +207,16 @@ def in_band(q: str, text: str = "text", lang: str | None = "lang") -> Column:
     return verdict
 
 
-def judge(docs: DataFrame, vocabulary: str) -> DataFrame:
+def judge(docs: DataFrame, vocabulary: str, pieces: str | None = None) -> DataFrame:
     """``docs`` with a struct ``quality``: its figures, ``base_failed`` and ``kept``.
 
     base_failed: fewer than 50 words, or over half of them inside repeated 3-word windows. Null and
     empty texts have no words and so fail. ``kept`` also needs the band of the language or script.
-    A column named ``quality`` is replaced; other columns stay as they are.
+    A column named ``quality`` is replaced; other columns stay as they are. ``pieces`` is the file of the
+    vocabulary with byte fallback, by default that of TOKENIZER_DIR.
     """
-    docs = docs.withColumn("quality", measure(vocabulary)("text"))
+    pieces = pieces or os.path.join(os.environ["TOKENIZER_DIR"], PIECE_VOCABULARY)
+    docs = docs.withColumn("quality", measure(vocabulary, pieces)("text"))
     words, repeats = F.col("quality.n_words"), F.col("quality.n_repeat_words")
     failed = (words < 50) | (100 * repeats > 50 * words)
     lang = "lang" if "lang" in docs.columns else None

@@ -39,6 +39,19 @@ def test_quality_separates_held_out_labels(spark, sf01, tokenizers):
     assert kept[1] > 0.99 and kept.get(0, 0) < 0.5
 
 
+def test_fallback_share(spark, tokenizers):
+    import sentencepiece
+
+    model = sentencepiece.SentencePieceProcessor(model_file=os.path.join(tokenizers, token_quality.PIECE_VOCABULARY))
+    texts = ["plain words only", "rare 𓀀 𓀁𓀂 signs and words", "", None]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    found = {r.text: r.quality.fallback_share for r in token_quality.judge(docs, os.path.join(tokenizers, token_quality.VOCABULARY)).collect()}
+    for t in texts:
+        pieces = [p for w in WORD.findall(t or "") for p in model.encode(w)]
+        assert found[t] == pytest.approx(sum(map(model.is_byte, pieces)) / max(len(pieces), 1))
+    assert found[texts[0]] == 0 < found[texts[1]]
+
+
 def test_script_is_that_of_most_letters(spark, tokenizers):
     # made-up words; each text begins with a Latin name
     chosen = random.Random(5)
