@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 
 from farebox.specs import AMOUNT, MISSING_TOKENS, TEXT, TIME, WHOLE
 
-WHOLE_PATTERN = r"^-?[0-9]+(\.0*)?$"
-AMOUNT_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
-TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+WHOLE_PATTERN = r"^-?[0-9]+(\.0*)?\z"
+AMOUNT_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 # Expressions are written as Spark SQL text and turned into a Column with one call, which keeps
 # plan building fast for wide records; the text is built once per (column, kind).

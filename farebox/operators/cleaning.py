@@ -72,7 +72,7 @@ def positive_condition(columns) -> Column:
 def deduplicated(typed: DataFrame, service: str) -> DataFrame:
     """Typed records after per-batch deduplication, with the dropped columns removed."""
     s = spec(service)
-    rows = dedup_within_batch(typed.where(f"`{BATCH}` IS NOT NULL"))
+    rows = dedup_within_batch(typed.where(f"`{BATCH}` IS NOT NULL OR CAST(raise_error('a line names no {BATCH}') AS BOOLEAN)"))
     if s.dropped:
         rows = rows.drop(*s.dropped)
     return rows

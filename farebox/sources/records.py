@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.functions.fields import bad_sql, batch_month, batch_year, parsed_type, typed_sql
-from farebox.specs import BATCH, RECORD_TABLES, SERVICES, TIME, WHOLE, ZONE_TABLE, spec
+from farebox.specs import BATCH, POSITION_TABLE, RECORD_TABLES, SERVICES, TIME, WHOLE, ZONE_TABLE, spec
 
 
 def record_path(source_dir: str, service: str) -> str:
@@ -24,6 +24,10 @@ def zone_path(source_dir: str) -> str:
     return f"{source_dir.rstrip('/')}/{ZONE_TABLE}.parquet"
 
 
+def position_path(source_dir: str) -> str:
+    return f"{source_dir.rstrip('/')}/{POSITION_TABLE}.parquet"
+
+
 def record_schema(service: str) -> str:
     """The record table schema: the batch column and every raw field, all text."""
     return ", ".join(f"`{c}` string" for c in [BATCH] + spec(service).raw_columns)

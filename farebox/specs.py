@@ -260,6 +260,7 @@ SPECS: dict[str, ServiceSpec] = {s.name: s for s in (FHV, GREEN, YELLOW)}
 # Name of the record table holding each service's raw export lines.
 RECORD_TABLES = {s: f"{s}_trip_records" for s in SERVICES}
 ZONE_TABLE = "taxi_zones"
+POSITION_TABLE = "zone_positions"
 ZONE_TABLE_NAME = "zone"
 
 

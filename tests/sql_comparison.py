@@ -6,7 +6,7 @@ import math
 
 import duckdb
 
-TABLES = ("fhv_trip_records", "green_trip_records", "yellow_trip_records", "taxi_zones")
+TABLES = ("fhv_trip_records", "green_trip_records", "yellow_trip_records", "taxi_zones", "zone_positions")
 
 
 def duck(source_dir: str, sql: str):

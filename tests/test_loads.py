@@ -131,7 +131,7 @@ def test_validation_stops_only_failing_batches(spark):
     result = load_service(spark, raw, "yellow", root, validate=True)
     assert result.loaded == ["yellow_tripdata_2019-02.csv.gz"]
     assert result.rejected == ["yellow_tripdata_2019-03.csv.gz", "yellow_tripdata_2019-04.csv.gz"]
-    with pytest.raises(Exception, match="RatecodeID|fare_amount"):
+    with pytest.raises(Exception, match="cannot read"):
         load_service(spark, raw, "yellow", tempfile.mkdtemp(prefix="farebox-strict-"))
 
 
