@@ -4,14 +4,16 @@ A :class:`BatchTable` is a Parquet dataset partitioned by batch and by load, plu
 log (one row per committed batch load)::
 
     {path}/data/source_file=<batch>/load=<load id>/part-*.parquet
-    {path}/_log/part-*.parquet      (source_file, load, num_rows, committed_at)
+    {path}/_log/part-*.parquet      (source_file, load, num_rows, committed_at, number, made_from)
 
 Every load of a batch writes a new ``load=<id>`` directory and, only once Spark has committed
-that write, appends its log row. Readers take, per batch, the newest logged load, by a filter on
-the partition columns, so Spark reads no other directory. Hence:
+that write, appends its log row. Loads are numbered in the log, so no clock decides which one is the
+newest. Readers take, per batch, the newest logged load, by a filter on the partition columns, so Spark
+reads no other directory. Hence:
 
 * a reader never sees a partly written batch, since an unlogged load is invisible;
 * reloading a batch replaces exactly that batch, leaving the others untouched;
+* what a reload changed can be told, since the replaced load stays readable by name;
 * a load stopped anywhere is completed by running it again: batches already logged are
   skipped when resuming, and anything half-written stays unreferenced.
 """
@@ -36,6 +38,8 @@ LOG_SCHEMA = T.StructType(
         T.StructField(LOAD, T.StringType()),
         T.StructField("num_rows", T.LongType()),
         T.StructField("committed_at", T.LongType()),
+        T.StructField("number", T.LongType()),
+        T.StructField("made_from", T.StringType()),
     ]
 )
 
@@ -67,36 +71,53 @@ class BatchTable:
         found = self._read(LOG_SCHEMA, self.log_path)
         return found if found is not None else self.spark.createDataFrame([], LOG_SCHEMA)
 
-    def committed(self) -> DataFrame:
-        """The current load of each batch: the newest committed one."""
-        newest = F.max(F.struct("committed_at", LOAD, "num_rows")).alias("c")
-        return self.log().groupBy(BATCH).agg(newest).select(BATCH, "c.load", "c.num_rows")
+    def committed(self, back: int = 0) -> DataFrame:
+        """The current load of each batch: the newest committed one. ``back=1`` gives the one it replaced."""
+        newest_first = F.sort_array(F.collect_list(F.struct("number", LOAD, "num_rows", "made_from")), asc=False)
+        loads = self.log().groupBy(BATCH).agg(F.get(newest_first, F.lit(back)).alias("c")).where("c IS NOT NULL")
+        return loads.select(BATCH, "c.load", "c.num_rows", "c.made_from")
 
     def committed_batches(self) -> set[str]:
         """Names of committed batches (one per batch, so bounded by the number of exports)."""
         return {r[0] for r in self.committed().select(BATCH).collect()}
 
-    def read(self) -> DataFrame:
-        """The table as readers see it: the stored columns of each batch's current load."""
+    def read(self, loads: dict[str, str] | None = None) -> DataFrame:
+        """The stored columns of each batch's current load, or of the given load of each given batch."""
         schema = ", ".join(f"`{c}` {t}" for c, t in self.columns) + f", `{BATCH}` string, `{LOAD}` string"
         data = self._read(schema, self.data_path, basePath=self.data_path)
         if data is None:
             return self.spark.createDataFrame([], schema).drop(LOAD)
-        current = [f"{r[0]}/{r[1]}" for r in self.committed().select(BATCH, LOAD).collect()]  # one per batch
-        return data.where(F.concat_ws("/", BATCH, LOAD).isin(current)).drop(LOAD)
+        if loads is None:
+            loads = dict(self.committed().select(BATCH, LOAD).collect())  # one per batch
+        return data.where(F.concat_ws("/", BATCH, LOAD).isin([f"{b}/{load}" for b, load in loads.items()])).drop(LOAD)
 
     def register(self, name: str) -> DataFrame:
-        """Offer the table as it is now to SQL and ``spark.table`` of this session under ``name``."""
-        table = self.read()
-        table.createOrReplaceTempView(name)
-        return table
+        """Enter the table in Spark's catalog as ``name``, a view that always shows the current loads.
 
-    def write_batches(self, rows: DataFrame, batches: list[str] | None = None) -> list[str]:
+        The view looks the current loads up in the log whenever it is queried, so it needs no refresh after a
+        reload. Only a table that had no rows yet has to be entered again once it has some.
+        """
+        columns = ", ".join(f"CAST(`{c}` AS {t}) AS `{c}`" for c, t in [*self.columns, (BATCH, "string")])
+        if self.log().where("num_rows > 0").isEmpty():
+            nothing = ", ".join(f"CAST(NULL AS {t}) AS `{c}`" for c, t in [*self.columns, (BATCH, "string")])
+            query = f"SELECT {nothing} WHERE false"
+        else:
+            query = f"""SELECT {columns} FROM parquet.`{self.data_path}` AS stored LEFT SEMI JOIN (
+                SELECT {BATCH} AS batch, max_by({LOAD}, number) AS newest FROM parquet.`{self.log_path}`
+                GROUP BY {BATCH} HAVING max_by(num_rows, number) > 0
+            ) ON {BATCH} = batch AND {LOAD} = newest"""
+        self.spark.sql(f"CREATE OR REPLACE VIEW `{name}` AS {query}")
+        return self.spark.table(name)
+
+    def write_batches(
+        self, rows: DataFrame, batches: list[str] | None = None, made_from: dict[str, str] | None = None
+    ) -> list[str]:
         """Write ``rows`` (batch column plus the stored columns) as a new load of their batches.
 
         ``batches`` names every batch this load covers, so a batch whose rows were all cleaned
         away is still committed, with 0 rows. Returns the batches committed. The data write is
-        one Spark job; the log rows are appended only after that job has committed.
+        one Spark job; the log rows are appended only after that job has committed. ``made_from`` notes, for
+        each batch, what the rows were derived from, such as a load of another table.
         """
         load_id = f"{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
         stored = [F.col(c).cast(t).alias(c) for c, t in self.columns]
@@ -115,19 +136,14 @@ class BatchTable:
             .groupBy(BATCH)
             .agg(F.count(F.lit(1)).alias("num_rows"))
         )
-        if batches is not None:
-            names = self.spark.createDataFrame([(b,) for b in batches], f"`{BATCH}` string")
-            written = names.join(written, BATCH, "left").fillna(0, ["num_rows"])
-        entries = written.select(
-            F.col(BATCH).cast("string"),
-            F.lit(load_id).alias(LOAD),
-            F.col("num_rows").cast("bigint"),
-            F.lit(int(time.time() * 1000)).cast("bigint").alias("committed_at"),
-        )
-        committed = entries.collect()  # one row per batch of this load
-        if committed:
-            self.spark.createDataFrame(committed, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
-        return sorted(r[0] for r in committed)
+        counts = dict.fromkeys(batches or [], 0) | dict(written.collect())  # one row per batch of this load
+        if counts:
+            last = self.log().agg(F.max("number"), F.max("committed_at")).first()
+            number, now = (last[0] or 0) + 1, max(int(time.time() * 1000), last[1] or 0)  # the clock may have been set back
+            sources = made_from or {}
+            entries = [(batch, load_id, n, now, number, sources.get(batch)) for batch, n in sorted(counts.items())]
+            self.spark.createDataFrame(entries, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.log_path)
+        return sorted(counts)
 
     def stats(self) -> DataFrame:
         """Rows per current batch."""

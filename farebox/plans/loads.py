@@ -15,13 +15,14 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
-from farebox.functions.fields import bad_sql, batch_month, batch_year
+from farebox.functions.fields import bad_sql, batch_month, batch_year, parsed_type
 from farebox.operators.cleaning import curate
 from farebox.operators.tables import BatchTable
 from farebox.plans.quality import cleaning_audit, quarantine_counts, rejected_rows
 from farebox.plans.curated_trips_sql import CURATED_TRIPS_SQL
 from farebox.plans.trips import TripSource, union_all
 from farebox.session import run_dir
+from farebox.sources.exports import LANDED, check_exports, export_manifest, read_exports
 from farebox.sources.records import read_records, typed_records
 from farebox.specs import BATCH, SERVICES, ZONE_TABLE_NAME, spec
 
@@ -164,6 +165,13 @@ def load_services(spark: SparkSession, source_dir: str, names: list[str], root:
     return spark.createDataFrame(out, schema)
 
 
+def register_tables(spark: SparkSession, root: str) -> None:
+    """Enter all tables under ``root`` in Spark's catalog: zone, fhv_tripdata, green_tripdata and yellow_tripdata."""
+    spark.sql(f"CREATE OR REPLACE VIEW {ZONE_TABLE_NAME} AS SELECT * FROM parquet.`{root.rstrip('/')}/{ZONE_TABLE_NAME}`")
+    for service in SERVICES:
+        service_table(spark, root, service).register(spec(service).table_name)
+
+
 def batch_counts(result: LoadResult) -> DataFrame:
     return result.table.stats().select(F.lit(result.service).alias("service"), BATCH, "num_rows")
 
@@ -183,7 +191,7 @@ def load_history(tables: list[tuple[str, BatchTable]]) -> DataFrame:
     """Every committed load of each named table and batch; replaced loads keep their row."""
     by_batch = Window.partitionBy("table_name", BATCH)
     loads = union_all([table.log().withColumn("table_name", F.lit(name)) for name, table in tables])
-    number = F.row_number().over(by_batch.orderBy("committed_at", "load")).cast("int")
+    number = F.row_number().over(by_batch.orderBy("number")).cast("int")
     return loads.withColumn("load_number", number).select(
         "table_name", BATCH, "load_number", F.timestamp_millis("committed_at").alias("committed_at"), "num_rows",
         (F.col("load_number") == F.max("load_number").over(by_batch)).alias("is_current"),
@@ -209,22 +217,33 @@ def land_records(spark: SparkSession, raw: DataFrame, service: str, root: str) -
     return path
 
 
-def land_service(
-    spark: SparkSession, service: str, years, url_base: str, raw_dir: str, root: str
-) -> tuple[str, DataFrame]:
-    """Fetch a service's monthly exports, check every download, and land them as typed Parquet.
+def land_exports(spark: SparkSession, services, years, url_base: str, root: str, strict: bool = False) -> DataFrame:
+    """Land every complete export from its address as typed Parquet under ``root``, with a row for each address.
 
-    Returns the landed folder and the fetch status rows (one per URL). Any failed download
-    stops the landing before anything is read.
+    Columns: service, source_file, url, status ('landed', 'incomplete' or 'unreachable'), missing_columns, bytes,
+    error, lines, and days, the days of the export's own month that have a pickup. An export that can't be
+    read or lacks columns doesn't stop the others, unless ``strict``: then nothing is landed.
     """
-    from farebox.sources.fetch import fetch_sources, read_export_csv, require_fetched, source_manifest
-
-    statuses = fetch_sources(source_manifest(spark, [service], years, url_base, raw_dir))
-    rows = statuses.collect()  # one status per URL, a small bounded list
-    status_df = spark.createDataFrame(rows, statuses.schema)
-    require_fetched(status_df)
-    records = read_export_csv(spark, [r.dest for r in rows])
-    return land_records(spark, records, service, root), status_df
+    checked = check_exports(export_manifest(spark, services, years, url_base))
+    statuses = checked.collect()  # one for each address
+    failed = [f"{r.url} ({r.error or 'lacks ' + r.missing_columns})" for r in statuses if r.status != LANDED]
+    if strict and failed:
+        raise RuntimeError(f"nothing landed, since {len(failed)} exports can't be: {'; '.join(failed[:20])}")
+    counts = []
+    for service in services:
+        records = read_exports(spark, service, sorted(r.url for r in statuses if r.service == service and r.status == LANDED))
+        landed = spark.read.schema(_landed_schema(service)).parquet(land_records(spark, records, service, root))
+        day = F.col(spec(service).pickup).cast("date")
+        own = (F.year(day) == F.col("year")) & (F.month(day) == F.col("month"))
+        days = F.count_distinct(F.when(own, day)).cast("int")
+        counts.append(landed.groupBy(BATCH).agg(F.count("*").alias("lines"), days.alias("days")))
+    report = spark.createDataFrame(statuses, checked.schema)
+    return report.join(union_all(counts), BATCH, "left").fillna(0, ["lines", "days"]).select("service", BATCH, *checked.columns[2:], "lines", "days")
+
+
+def _landed_schema(service: str) -> str:
+    fields = [f"`{c}` {parsed_type(kind)}" for c, kind in spec(service).raw]
+    return ", ".join([f"`{BATCH}` string", *fields, "year int", "month int"])
 
 
 def landed_lines(spark: SparkSession, path: str, service: str) -> DataFrame:

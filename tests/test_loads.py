@@ -1,9 +1,8 @@
-"""Stored tables: batch replacement, resume after a stop, request validation, CSV landing.
+"""Stored tables: batch replacement, resume after a stop, request validation.
 
 Inputs are the small test tables; where a test builds files or rows, they are made up.
 """
 
-import gzip
 import os
 import tempfile
 
@@ -13,7 +12,6 @@ from pyspark.sql import functions as F
 from farebox.operators.cleaning import curate
 from farebox.plans.loads import batch_counts, batch_names, load_service, load_services, replace_batches
 from farebox.plans.trips import TripSource
-from farebox.sources.fetch import fetch_sources, read_export_csv, require_fetched, source_manifest
 from farebox.sources.records import read_records, typed_records
 from farebox.specs import BATCH
 
@@ -66,47 +64,6 @@ def test_load_twice_same_rows(spark, sf001):
     assert ("taxi", "zone", 265, 4) in a
 
 
-def _write_gz(path, text):
-    with gzip.open(path, "wt", encoding="ISO-8859-1", newline="") as f:
-        f.write(text)
-
-
-def test_csv_reader_binds_by_header(spark):
-    # made-up exports: two months with their columns in different orders, a Latin-1 byte,
-    # missing-value tokens and a quoted field holding a quote and a comma
-    folder = tempfile.mkdtemp(prefix="farebox-csv-")
-    a = f"{folder}/fhv_tripdata_2019-01.csv.gz"
-    b = f"{folder}/fhv_tripdata_2019-02.csv.gz"
-    _write_gz(a, 'dispatching_base_num,pickup_datetime,dropOff_datetime,PUlocationID,DOlocationID,SR_Flag,Affiliated_base_number\n'
-                 'B0\xe9,2019-01-01 00:00:00,2019-01-01 00:10:00,1.0,,NA,"x""y,z"\n')
-    _write_gz(b, 'pickup_datetime,dispatching_base_num,dropOff_datetime,DOlocationID,PUlocationID,SR_Flag,Affiliated_base_number\n'
-                 '2019-02-01 00:00:00,B00002,2019-02-01 00:10:00,5.0,4.0,1,B00002\n')
-    rows = read_export_csv(spark, [a, b])
-    typed = {r.source_file: r for r in typed_records(rows, "fhv").collect()}
-    jan, feb = typed["fhv_tripdata_2019-01.csv.gz"], typed["fhv_tripdata_2019-02.csv.gz"]
-    assert jan.dispatching_base_num == "B0é"
-    assert jan.DOlocationID is None and jan.SR_Flag is None and jan.PUlocationID == 1
-    assert jan.Affiliated_base_number == 'x"y,z'
-    assert (feb.PUlocationID, feb.DOlocationID, feb.SR_Flag) == (4, 5, 1)
-
-
-def test_fetch_records_status_and_fails_on_error(spark):
-    origin = tempfile.mkdtemp(prefix="farebox-origin-")
-    dest = tempfile.mkdtemp(prefix="farebox-dest-")
-    os.makedirs(f"{origin}/green")
-    for m in (1, 2):
-        _write_gz(f"{origin}/green/green_tripdata_2019-{m:02d}.csv.gz", "a,b\n1,2\n")
-    manifest = source_manifest(spark, ["green"], [2019], f"file://{origin}", dest)
-    assert manifest.count() == 12
-    assert sorted(r.month for r in manifest.collect()) == list(range(1, 13))
-    statuses = fetch_sources(manifest).cache()
-    ok = {r.file_name for r in statuses.where("ok").collect()}
-    assert ok == {"green_tripdata_2019-01.csv.gz", "green_tripdata_2019-02.csv.gz"}
-    assert sorted(os.listdir(f"{dest}/green")) == sorted(ok)
-    with pytest.raises(RuntimeError, match="downloads failed"):
-        require_fetched(statuses)
-
-
 def test_validation_stops_only_failing_batches(spark):
     # made-up lines: March has a rate code that is not a whole number and a fare that is no number
     from farebox.plans.quality import conform_check
