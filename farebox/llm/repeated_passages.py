@@ -2,9 +2,10 @@
 
 A byte goes if it lies in a string of 200 bytes that also starts anywhere else. To bring equal strings
 together, each is keyed by the smallest hash of the 32-byte runs inside it. Neighbouring strings mostly
-share their key and travel as one stretch of text; stretches whose key is found nowhere else are
-settled unless they hold its run twice, and equal stretches are sent once, with their number. What is left is dealt into buckets by
-key, and each bucket merges the Burrows-Wheeler transforms of its shards to find the repeated strings.
+share their key and travel as one stretch of text. A stretch whose key is found nowhere else is settled,
+unless it holds the key's run twice. So is one whose key is only found in equal stretches: all of it is
+repeated. What is left is dealt into buckets by key, equal stretches once, with their number, and each
+bucket merges the Burrows-Wheeler transforms of its shards to find the repeated strings.
 
 Where very many documents share a line, its key has as many different surroundings and would outgrow
 any bucket. The strings of such keys are dealt one by one, by digests of their own, and counted.
@@ -135,8 +136,13 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     places = texts.select("doc_id", F.explode(F.arrow_udf(stretches, "array<struct<key:long,digest:long,since:int,size:int,twice:boolean>>").asNondeterministic()("text")).alias("s")).select("doc_id", "s.*")
-    shared = places.groupBy("key").agg((F.count("*") + F.max(F.col("twice").cast("int"))).alias("n"), (F.sum("size") > BUCKET).alias("crowded"))
-    held = checkpointed(places.join(shared.where("n > 1").drop("n"), "key").drop("twice"))
+    shared = places.groupBy("key").agg(
+        (F.count("*") + F.max(F.col("twice").cast("int"))).alias("n"), (F.sum("size") > BUCKET).alias("crowded"),
+        ((F.count("*") > 1) & (F.min("digest") == F.max("digest"))).alias("alike"),
+    )
+    found = checkpointed(places.join(shared.where("n > 1").drop("n"), "key").drop("twice"))
+    whole = found.where("alike").select("doc_id", F.struct(F.col("since").alias("start"), (F.col("since") + F.col("size")).alias("end")).alias("span"))
+    held = found.where("not alike")
     kinds = held.groupBy("key", "digest", "crowded").agg(F.count("*").alias("times"), F.min(F.struct("doc_id", "since", "size")).alias("at"))
     total = held.agg(F.sum("size")).first()[0] or 0
     kinds = kinds.select("key", "digest", "crowded", "times", "at.*").join(texts, "doc_id")
@@ -146,7 +152,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     runs = runs.unionByName(crowded_runs(kinds.where("crowded")))
     spans = held.join(runs, ["key", "digest"]).select("doc_id", "since", F.explode("runs").alias("r"))
     span = F.struct((F.col("since") + F.col("r.first")).alias("start"), (F.col("since") + F.col("r.last") + LENGTH).alias("end"))
-    spans = spans.groupBy("doc_id").agg(F.collect_list(span).alias("spans"))
+    spans = spans.select("doc_id", span.alias("span")).unionByName(whole).groupBy("doc_id").agg(F.collect_list("span").alias("spans"))
     removed = F.arrow_udf(cut, "kept binary, n_spans long").asNondeterministic()("text", "spans")
     result = texts.join(spans, "doc_id", "left").select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), removed.alias("r"))
     return result.select("doc_id", "n_bytes", "r.kept", "r.n_spans")
