@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.llm.shard_merge import LENGTH, gram_hashes, repeats
-from farebox.llm.texts import as_bytes, checkpointed
+from farebox.llm.texts import as_bytes, written
 
 #: Bytes of the runs whose hashes are keys.
 RUN = 32
@@ -140,7 +140,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         (F.count("*") + F.max(F.col("twice").cast("int"))).alias("n"), (F.sum("size") > BUCKET).alias("crowded"),
         ((F.count("*") > 1) & (F.min("digest") == F.max("digest"))).alias("alike"),
     )
-    found = checkpointed(places.join(shared.where("n > 1").drop("n"), "key").drop("twice"))
+    found = written(places.join(shared.where("n > 1").drop("n"), "key").drop("twice"))
     whole = found.where("alike").select("doc_id", F.struct(F.col("since").alias("start"), (F.col("since") + F.col("size")).alias("end")).alias("span"))
     held = found.where("not alike")
     kinds = held.groupBy("key", "digest", "crowded").agg(F.count("*").alias("times"), F.min(F.struct("doc_id", "since", "size")).alias("at"))

@@ -15,7 +15,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farebox.session import shared_dir
+from farebox.session import run_dir, shared_dir
 
 SPACES = " \t\n\x0b\f\r"
 WORD = r"[^\x20\x09-\x0D]+"
@@ -54,6 +54,13 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def written(df: DataFrame) -> DataFrame:
+    """Like :func:`checkpointed`, but as Parquet: packed more tightly, and read column by column."""
+    folder = run_dir(df.sparkSession, "step")
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 def dealt(docs: DataFrame, size: int) -> DataFrame:
     """``docs`` with a column _bucket; a bucket holds about ``size`` bytes of text, and no document is cut."""
     total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
