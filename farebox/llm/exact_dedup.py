@@ -1,26 +1,41 @@
 """Exact deduplication against a perfect-hash index of the digests seen so far.
 
-Texts are equal if they are identical without white space. The history of a corpus is one row for
-each distinct digest, with the winner of its group. It is dealt into buckets; each bucket becomes a
-minimal perfect hash whose slots hold the full digest and the winner, so a lookup reads one slot and
-compares all bytes. Digests that aren't members form groups of their own.
+Texts are equal if they are identical without white space. The history of a corpus is one row for each distinct
+digest, with the winner of its group. Digests are dealt into small cells. Each bucket of cells becomes a minimal
+perfect hash: every cell gets a seed under which its digests fall into slots of their own, as many slots as
+digests. A slot holds the full digest and the winner.
+
+To look a document up, its cell gives the seed, the seed gives the slot, and the slot's digest is compared in
+all bytes. These are two joins on small rows, which Spark splits where very many documents share a text.
+Documents whose digest isn't in the index form groups of their own.
 
 Of equal texts, the one with the most characters stays (white space included), then the smallest id.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.llm import perfect_hash
-from farebox.llm.texts import SPACES, checkpointed
+from farebox.llm.texts import SPACES, checkpointed, written
+
+#: Digests in a cell, and cells in a bucket, on average; they bound the search for seeds and the memory of a task.
+CELL, BUCKET = 2, 1024
+
 
-#: Digests in a bucket on average; bounds the memory of a task.
-BUCKET = 2048
-WINNER = "digest binary, keep_id long, chars long, group_size long"
+@dataclass(frozen=True)
+class Index:
+    """seeds: cell, bucket, seed and n (slots of the bucket); slots: bucket, slot, member (a digest), keep_id and group_size."""
+
+    seeds: DataFrame
+    slots: DataFrame
+    cells: int
 
 
 def fingerprints(docs: DataFrame) -> DataFrame:
@@ -40,41 +55,46 @@ def _matrix(digests) -> np.ndarray:
     return np.frombuffer(b"".join(digests), np.uint8).reshape(-1, perfect_hash.WIDTH)
 
 
-def _bucket(buckets: int):
-    return F.pmod(F.xxhash64("digest"), F.lit(buckets)).alias("bucket")
+def _cell(cells: int) -> Column:
+    return F.pmod(F.xxhash64("digest"), F.lit(cells))
 
 
-def build_index(history: DataFrame) -> tuple[DataFrame, int]:
-    """The index of a history (see :func:`winners`), one row for each bucket, and how many buckets it has."""
-    buckets = history.count() // BUCKET + 1
+def build_index(history: DataFrame) -> Index:
+    """The index of a history, which has distinct digests (see :func:`winners`)."""
+    cells = history.count() // CELL + 1
 
     def build(part: pd.DataFrame) -> pd.DataFrame:
-        seeds, slot = perfect_hash.build(_matrix(part["digest"]))
-        part = part.iloc[np.argsort(slot)]
-        return pd.DataFrame({
-            "bucket": part["bucket"].iloc[:1].values, "seeds": [seeds], "digests": [b"".join(part["digest"])],
-            **{c: [part[c].to_numpy()] for c in ("keep_id", "chars", "group_size")},
-        })
+        local = part["cell"].to_numpy() % BUCKET
+        seeds, slot = perfect_hash.build(_matrix(part["digest"]), local)
+        return part.assign(seed=seeds[local], slot=slot, n=len(part), first=~part["cell"].duplicated())
+
+    dealt = history.select("digest", "keep_id", "group_size", _cell(cells).alias("cell")).withColumn("bucket", F.floor(F.col("cell") / BUCKET))
+    kinds = "digest binary, keep_id long, group_size long, cell long, bucket long, seed long, slot long, n long, first boolean"
+    placed = written(dealt.groupBy("bucket").applyInPandas(build, kinds))
+    slots = placed.select("bucket", "slot", F.col("digest").alias("member"), "keep_id", "group_size")
+    return Index(placed.where("first").select("cell", "bucket", "seed", "n"), slots, cells)
 
-    kinds = "bucket long, seeds array<long>, digests binary, keep_id array<long>, chars array<long>, group_size array<long>"
-    return history.select("*", _bucket(buckets)).groupBy("bucket").applyInPandas(build, kinds), buckets
 
+def _slots(digests: pa.Array, seeds: pa.Array, sizes: pa.Array) -> pa.Array:
+    """The slot of each digest, -1 if its cell has no seed."""
+    held = np.flatnonzero(seeds.is_valid().to_numpy(zero_copy_only=False))
+    found = np.full(len(digests), -1, np.int64)
+    if len(held):
+        digests, seeds, sizes = (c.take(pa.array(held)) for c in (digests, seeds, sizes))
+        found[held] = perfect_hash.slots_by_seed(_matrix(digests.to_pylist()), seeds.to_numpy(), sizes.to_numpy())
+    return pa.array(found)
 
-def look_up(new: DataFrame, index: DataFrame, buckets: int) -> DataFrame:
-    """Rows like :func:`winners` with ``known``: whether the digest is in the index, and if so its winner there."""
 
-    def find(part: pd.DataFrame, slots: pd.DataFrame) -> pd.DataFrame:
-        part = part.drop(columns="bucket").assign(known=False)
-        if len(part) and len(slots):
-            held = slots.iloc[0]
-            digests, stored = _matrix(part["digest"]), _matrix([held["digests"]])
-            at = perfect_hash.slots(digests, np.asarray(held["seeds"]), len(stored))
-            part["known"] = same = (stored[at] == digests).all(axis=1)
-            for c in ("keep_id", "chars", "group_size"):
-                part[c] = np.where(same, np.asarray(held[c])[at], part[c])
-        return part
+def look_up(rows: DataFrame, index: Index) -> DataFrame:
+    """``rows`` (with a digest) and what the digest's slot says: keep_id and group_size, null if it isn't a member."""
+    seeded = rows.withColumn("cell", _cell(index.cells)).join(index.seeds, "cell", "left").withColumn("slot", F.arrow_udf(_slots, "long")("digest", "seed", "n"))
+    found = seeded.drop("cell", "seed", "n").join(index.slots, ["bucket", "slot"], "left")
+    same = F.col("member") == F.col("digest")
+    return found.select(*rows.columns, *[F.when(same, F.col(c)).alias(c) for c in ("keep_id", "group_size")])
 
-    return new.select("*", _bucket(buckets)).groupBy("bucket").cogroup(index.groupBy("bucket")).applyInPandas(find, WINNER + ", known boolean")
+
+def _decided(found: DataFrame) -> DataFrame:
+    return found.select("doc_id", "digest", "keep_id", "group_size", F.expr("doc_id <=> keep_id").alias("kept"))
 
 
 def against_history(docs: DataFrame, history: DataFrame) -> DataFrame:
@@ -83,10 +103,10 @@ def against_history(docs: DataFrame, history: DataFrame) -> DataFrame:
     A document whose text is in the history goes, unless it is itself the winner there. Others stay if
     they win their own group. Rows that share a doc_id stand or fall together.
     """
-    rows = checkpointed(fingerprints(docs))
-    index, buckets = build_index(history)
-    found = look_up(winners(rows), index, buckets)
-    return rows.join(found.drop("chars", "known"), "digest").select("doc_id", "digest", "keep_id", "group_size", F.expr("doc_id <=> keep_id").alias("kept"))
+    found = checkpointed(look_up(fingerprints(docs), build_index(history)))
+    new = found.where("keep_id is null").drop("keep_id", "group_size")
+    grouped = new.join(winners(new).drop("chars"), "digest")
+    return _decided(found.where("keep_id is not null").unionByName(grouped))
 
 
 def deduplicate(docs: DataFrame) -> DataFrame:
@@ -96,10 +116,7 @@ def deduplicate(docs: DataFrame) -> DataFrame:
     texts count as empty and form one group with the empty and blank ones.
     """
     rows = checkpointed(fingerprints(docs))
-    history = checkpointed(winners(rows))
-    index, buckets = build_index(history)
-    found = look_up(history, index, buckets)
-    return rows.join(found.drop("chars", "known"), "digest").select("doc_id", "digest", "keep_id", "group_size", F.expr("doc_id <=> keep_id").alias("kept"))
+    return _decided(look_up(rows, build_index(checkpointed(winners(rows)))))
 
 
 def keep_one(docs: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ def _words(digests: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(digests).view("<u8")
 
 
-def _slot(words: np.ndarray, seed: np.ndarray, slots: int) -> np.ndarray:
+def _slot(words: np.ndarray, seed: np.ndarray, slots: int | np.ndarray) -> np.ndarray:
     """The slot of each digest under a seed; two digests part under most seeds."""
     mixed = words[..., 1] + seed.astype(np.uint64) * MIX[0]
     mixed ^= mixed >> np.uint64(29)
@@ -28,14 +28,18 @@ def _slot(words: np.ndarray, seed: np.ndarray, slots: int) -> np.ndarray:
     mixed ^= mixed >> np.uint64(32)
     mixed *= MIX[2]
     mixed ^= mixed >> np.uint64(29)
-    return (mixed % np.uint64(slots)).astype(np.int64)
+    return (mixed % np.asarray(slots, np.uint64)).astype(np.int64)
 
 
-def build(digests: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """(seeds by cell, slot of each digest) for distinct digests. A seed of -1 - s stands for slot s."""
+def build(digests: np.ndarray, cell: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """(seeds by cell, slot of each digest) for distinct digests. A seed of -1 - s stands for slot s.
+
+    ``cell`` deals the digests into small cells, numbered from 0; by default their first bytes do.
+    """
     n, words = len(digests), _words(digests)
-    cells = n // 2 + 1
-    cell = (words[:, 0] % np.uint64(cells)).astype(np.int64)
+    cells = n // 2 + 1 if cell is None else int(cell.max()) + 1
+    if cell is None:
+        cell = (words[:, 0] % np.uint64(cells)).astype(np.int64)
     order = np.argsort(cell, kind="stable")
     members = np.split(order, np.cumsum(np.bincount(cell, minlength=cells))[:-1])
     seeds, slot_of, taken = np.zeros(cells, np.int64), np.zeros(n, np.int64), np.zeros(n, bool)
@@ -60,6 +64,9 @@ def build(digests: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def slots(digests: np.ndarray, seeds: np.ndarray, n: int) -> np.ndarray:
     """The slot where each digest lies if it is a member; any slot if it isn't."""
-    words = _words(digests)
-    seed = seeds[(words[:, 0] % np.uint64(len(seeds))).astype(np.int64)]
-    return np.where(seed < 0, -1 - seed, _slot(words, seed, n))
+    return slots_by_seed(digests, seeds[(_words(digests)[:, 0] % np.uint64(len(seeds))).astype(np.int64)], n)
+
+
+def slots_by_seed(digests: np.ndarray, seed: np.ndarray, n: int | np.ndarray) -> np.ndarray:
+    """Like :func:`slots`, given the seed of each digest's cell."""
+    return np.where(seed < 0, -1 - seed, _slot(_words(digests), seed, n))

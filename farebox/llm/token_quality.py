@@ -237,4 +237,6 @@ def run_judge(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def keep_good(docs: DataFrame, vocabulary: str) -> DataFrame:
     """The documents that pass, with their own columns."""
-    return judge(docs, vocabulary).where("quality.kept").select(*docs.columns)
+    own = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("own")
+    lang = ["lang"] if "lang" in docs.columns else []
+    return judge(docs.select(own, "text", *lang), vocabulary).where("quality.kept").select("own.*")

@@ -30,6 +30,9 @@ def test_quality_figures(docs, texts, no_docs, tokenizers):
         assert q.base_failed == (len(words) < 50 or 100 * len(repeated) > 50 * len(words))
         assert not (q.base_failed and q.kept)
     assert token_quality.keep_good(no_docs, vocabulary).columns == no_docs.columns
+    named = docs.withColumn("quality", F.lit("own"))
+    kept = token_quality.keep_good(named, vocabulary)
+    assert kept.columns == named.columns and {r.quality for r in kept.collect()} == {"own"}
 
 
 def test_quality_separates_held_out_labels(spark, sf01, tokenizers):
