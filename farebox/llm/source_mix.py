@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farebox.llm.running import BUCKET, before, shuffled
@@ -98,19 +98,24 @@ def mix(docs: DataFrame, block: int = BLOCK, weights: tuple[int, ...] = WEIGHTS,
 
 
 def taken(mixed: Mix) -> DataFrame:
-    """Each document with the words that the mix takes of it, repeats counted."""
-    used = mixed.schedule.groupBy("doc_id").agg(F.sum("n_words").alias("taken"))
+    """Each document with the words that the mix takes of it, repeats counted, and the first slot that takes any."""
+    used = mixed.schedule.groupBy("doc_id").agg(F.sum("n_words").alias("taken"), F.min("slot").alias("first_slot"))
     docs = mixed.documents.join(used, "doc_id", "left")
-    return docs.select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
+    return docs.select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), "first_slot")
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The mix as whole documents: each as many times as the schedule takes it, rounded."""
-    times: Column = F.round(F.col("taken") / F.col("size")).cast("int")
-    copies = taken(mix(docs)).where("size > 0").select("doc_id", times.alias("_times")).where("_times > 0")
-    return docs.join(copies, "doc_id").withColumn("_time", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(*docs.columns)
+    """The mix as whole documents in the order of the schedule, so that any stretch of it holds the sources in their weights.
+
+    Each time that the mix comes to a document, it is in if at least half of its words are. Ids must be unique.
+    """
+    mixed = mix(docs)
+    times = mixed.schedule.groupBy("doc_id", "pass").agg(F.sum("n_words").alias("words"), F.min("slot").alias("_slot"))
+    whole = times.join(mixed.documents.select("doc_id", "size"), "doc_id").where("2 * words >= size").select("doc_id", "_slot")
+    placed = docs.join(whole, "doc_id")
+    return placed.repartitionByRange("_slot", "doc_id").sortWithinPartitions("_slot", "doc_id").select(*[placed[c] for c in docs.columns])
 
 
 def run_mix(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Size, source target and words taken for every document."""
+    """Size, source target, words taken and place in the schedule for every document."""
     return taken(mix(spark.read.parquet(f"{source_dir}/documents.parquet")))

@@ -40,6 +40,16 @@ RULES = (
 )
 
 
+#: Pages that no rule above fits are blocked if they are likely to hold no prose: bets, shops' baskets, accounts and lists.
+FILTERS = tuple(
+    Rule(text, "block")
+    for text in (
+        "*bets*/", "*casino*/", "*poker*/", "*slots*/", "*xxx*/", "*/cart", "*/**/cart", "*/checkout", "*/login", "*/**/login", "*/signup",
+        "*/account/", "*/search", "*/tag/", "*/tags/", "*/**/page/??", "*/wp-admin/", "*/cgi-bin/", "*/**.pdf", "*/**.xml", "*/**.json",
+    )
+)
+
+
 class Automaton:
     """Masks of all rules; the longest fitting rule wins, then the earlier one."""
 
@@ -125,6 +135,10 @@ def judge(pages: DataFrame, rules: tuple[Rule, ...] = RULES, otherwise: str = "a
 
 
 def run_judge(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Host, path, rule and verdict of every page."""
+    """Host, path, rule and verdict of every page; where no rule fits, ``filter`` is the pattern that blocks it, if any."""
     pages = spark.read.parquet(f"{source_dir}/pages.parquet").select("page_id", "url")
-    return judge(pages).select("page_id", "host", "path", "rule", "verdict")
+    filtered = judge(pages, FILTERS).withColumnsRenamed({"rule": "filter", "verdict": "otherwise"})
+    judged = judge(filtered)
+    by_rule = F.col("rule").isNotNull()
+    verdict = F.when(by_rule, F.col("verdict")).otherwise(F.col("otherwise"))
+    return judged.select("page_id", "host", "path", "rule", verdict.alias("verdict"), F.when(~by_rule, F.col("filter")).alias("filter"))

@@ -82,6 +82,34 @@ def test_mix_meets_targets(docs, texts, no_docs):
     assert source_mix.mixed_documents(no_docs).count() == 0
 
 
+def test_targets_by_filling_up(spark):
+    sizes = {"a": 100, "b": 5000, "c": 700, "d": 60, None: 2000}
+    weight, full = dict(zip(sizes, (5, 2, 1, 5, 2))), set()
+    while True:  # sources that would exceed three times their size stop there; the others share the rest
+        rest = sum(sizes.values()) - sum(3 * sizes[s] for s in full)
+        level = rest / sum(weight[s] for s in sizes if s not in full)
+        over = {s for s in sizes if s not in full and level * weight[s] > 3 * sizes[s]}
+        if not over:
+            break
+        full |= over
+    expected = {s: 3 * sizes[s] if s in full else level * weight[s] for s in sizes}
+    rows = spark.createDataFrame(list(sizes.items()), "source string, size long")
+    assert full and {r.source: r.target for r in source_mix.source_targets(rows).collect()} == pytest.approx(expected)
+
+
+def test_mixed_corpus_follows_the_schedule(spark):
+    # made-up sources of 5:2:1 words, of which one is used up and repeated; any stretch has them in their target shares
+    sizes = {"a": 400, "b": 3000, "c": 1500}
+    rows = [(f"{source}{i}", source, "word " * 200) for source, n in sizes.items() for i in range(n)]
+    docs = spark.createDataFrame(rows, "name string, source string, text string").withColumn("doc_id", F.xxhash64("name"))
+    targets = {r.source: r.target for r in source_mix.source_targets(docs.select("source", F.lit(200).alias("size"))).collect()}
+    mixed = [r.source for r in source_mix.mixed_documents(docs).select("source").collect()]
+    assert abs(len(mixed) - len(rows)) <= 3
+    for since in range(0, len(mixed) - 600, 600):
+        part = Counter(mixed[since : since + 600])
+        assert all(abs(part[s] / 600 - t / sum(targets.values())) < 0.04 for s, t in targets.items())
+
+
 def test_schedule_is_even(spark):
     sources = spark.createDataFrame([("a", 1, 6000, 3.0, 6000.0), ("b", 2, 2000, 1.0, 2000.0)], "source string, number int, source_size long, weight double, target double")
     drawn = [r.number for r in source_mix.schedule(sources, 8000, 1).where("slot < 8000").orderBy("slot").collect()]
@@ -168,3 +196,14 @@ def test_wildcards_over_several_words():
     rules = (url_rules.Rule("a.b/" + "x" * 90 + "/*/end", "block"), url_rules.Rule("b/**.gif", "block"), url_rules.Rule("b/?/", "allow"))
     urls = ["." + u for u in ("a.b/" + "x" * 90 + "/any/end1", "a.b/" + "x" * 90 + "/a/b/end", "b/p/q/r.gif", "b/1/", "b/12/", "")]
     assert url_rules.Automaton(rules).match([u.encode() for u in urls]).tolist() == [0, -1, 1, 2, -1, -1]
+
+
+def test_patterns_equal_plain_matching():
+    chosen = random.Random(9)
+    urls = ["".join(chosen.choices(["a", "bets", ".", "/", "cart", "tag/", "page/12", "x.pdf"], k=chosen.randint(1, 8))) for _ in range(2000)]
+    rules, found = url_rules.FILTERS, url_rules.Automaton(url_rules.FILTERS).match([f".{u}".encode() for u in urls])
+    plain = {"**": ".*", "*": "[^/]*", "?": "[^/]"}
+    patterns = [re.compile("[^/]*[.]" + re.sub(r"\*\*|\*|\?|[^*?]+", lambda m: plain.get(m[0], re.escape(m[0])), r.text) + ".*", re.S) for r in rules]
+    for url, number in zip(urls, found):
+        fitting = [i for i, p in enumerate(patterns) if p.fullmatch(f".{url}")]
+        assert number == (max(fitting, key=lambda i: (len(rules[i].text), -i)) if fitting else -1), url
