@@ -24,9 +24,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farebox.llm.texts import MEMORY
+
 VOCABULARY = "word_bpe_49k.json"
-#: Bytes of text in a block, unless one text is longer, and of those whose distinct words meet in one task; both bound memory.
-BLOCK, RANGE = 4_000_000, 12_000_000
+#: Bytes of text in a block, unless one text is longer; bounds the memory of a task.
+BLOCK = 4_000_000
+#: Bytes of text for each range of words, and ranges at most, so that what the blocks send grows no faster than the text.
+RANGE, RANGES = 12_000_000, 4096
 
 #: Latin letters that keep their form when normalised.
 LETTERS = "a-zß-öø-ÿ"
@@ -99,32 +103,36 @@ def word_table(blocks: DataFrame, path: str, ranges: int) -> DataFrame:
     """block, range and ids: the token ids of a block's distinct words of one range, in their order.
 
     Words are dealt into ranges by a checksum. All uses of a word meet in its range, where it is encoded once.
+    The rows of a range stream past the words that are encoded already, so a range may hold any number of them.
     """
 
     def send(part: pa.Table) -> pa.Table:
         own, _ = numbered(unpacked(part).column("text").to_pylist())
-        lists = [[] for _ in range(ranges)]
+        lists = defaultdict(list)
         for word in own:
             lists[range_of(word, ranges)].append(word)
         block = part.column("block")[0].as_py()
-        rows = [(block, r, zlib.compress("\n".join(words).encode(), 1)) for r, words in enumerate(lists) if words]
+        rows = [(block, r, zlib.compress("\n".join(words).encode(), 1)) for r, words in lists.items()]
         return _row(rows, {"block": pa.int64(), "range": pa.int32(), "words": pa.binary()})
 
-    def encode(part: pa.Table) -> pa.Table:
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokeniser, ids = load(path), {}
-        rows = []
-        for block, number, sent in zip(*(part.column(c).to_pylist() for c in ("block", "range", "words")), strict=True):
-            words = zlib.decompress(sent).decode().split("\n")
-            new = [w for w in words if w not in ids]
-            for i in range(0, len(new), 4096):
-                found = tokeniser.encode_batch_fast(new[i : i + 4096], add_special_tokens=False)
-                ids.update((w, np.array(e.ids, np.int32).tobytes()) for w, e in zip(new[i : i + 4096], found, strict=True))
-            sizes = np.array([len(ids[w]) // 4 for w in words], np.int32).tobytes()
-            rows.append((block, number, zlib.compress(sizes + b"".join(ids[w] for w in words), 1), len(words)))
-        return _row(rows, {"block": pa.int64(), "range": pa.int32(), "ids": pa.binary(), "n": pa.int32()})
+        for batch in batches:
+            for block, number, sent in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if len(ids) > MEMORY:
+                    ids.clear()
+                words = zlib.decompress(sent).decode().split("\n")
+                new = [w for w in words if w not in ids]
+                for i in range(0, len(new), 4096):
+                    found = tokeniser.encode_batch_fast(new[i : i + 4096], add_special_tokens=False)
+                    ids.update((w, np.array(e.ids, np.int32).tobytes()) for w, e in zip(new[i : i + 4096], found, strict=True))
+                sizes = np.array([len(ids[w]) // 4 for w in words], np.int32).tobytes()
+                row = (block, number, zlib.compress(sizes + b"".join(ids[w] for w in words), 1), len(words))
+                kinds = {"block": pa.int64(), "range": pa.int32(), "ids": pa.binary(), "n": pa.int32()}
+                yield from _row([row], kinds).to_batches()
 
     sent = blocks.groupBy("block").applyInArrow(send, "block long, range int, words binary")
-    return sent.groupBy("range").applyInArrow(encode, "block long, range int, ids binary, n int")
+    return sent.repartition("range").sortWithinPartitions("range").mapInArrow(encode, "block long, range int, ids binary, n int")
 
 
 def range_of(word: str, ranges: int) -> int:
@@ -154,7 +162,7 @@ def encode(docs: DataFrame, path: str) -> DataFrame:
     count as these tokens. Columns named token_ids or decoded are replaced.
     """
     docs = docs.drop("token_ids", "decoded")
-    ranges = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // RANGE + 1
+    ranges = min((docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // RANGE + 1, RANGES)
     blocks = packed(docs)
     table = word_table(blocks, path, ranges)
     schema = docs.withColumns({"token_ids": F.array().cast("array<int>"), "decoded": F.lit("")}).schema
