@@ -1,11 +1,11 @@
-"""Fleet use, shared rides, public release and impossible distances, against SQL and by trying everything."""
+"""Fleet use, shared rides, public release, impossible distances and value drift, against SQL and by trying everything."""
 
 import random
 from datetime import datetime, timedelta
 
 import pytest
 
-from farebox.plans import distances, fleet, release
+from farebox.plans import distances, fleet, release, value_drift
 from sql_comparison import check_against_sql
 
 CASES = [
@@ -13,6 +13,7 @@ CASES = [
     (fleet.run_shareable_trips, fleet.SHAREABLE_TRIPS_SQL),
     (release.run_public_trip_release, release.PUBLIC_TRIP_RELEASE_SQL),
     (distances.run_impossible_distances, distances.IMPOSSIBLE_DISTANCES_SQL),
+    (value_drift.run_batch_value_drift, value_drift.BATCH_VALUE_DRIFT_SQL),
 ]
 
 
