@@ -36,8 +36,11 @@ def service_table(spark: SparkSession, root: str, service: str) -> BatchTable:
 
 
 def batch_names(raw: DataFrame) -> list[str]:
-    """Distinct batches of a record table (one per export file, a small bounded list)."""
-    return sorted(r[0] for r in raw.select(BATCH).distinct().collect())
+    """Distinct batches of a record table (one per export file, a small bounded list). Every line must name one."""
+    names = [r[0] for r in raw.select(BATCH).distinct().collect()]
+    if None in names:
+        raise ValueError(f"a line names no {BATCH}")
+    return sorted(names)
 
 
 def _groups(items: list[str], size: int | None) -> list[list[str]]:

@@ -60,6 +60,17 @@ def test_odd_numbers_are_counted_as_bad(spark):
     assert all(r.VendorID for r in found)
 
 
+def test_lines_without_a_batch_stop_a_load(spark):
+    with pytest.raises(ValueError, match="names no source_file"):
+        loads.load_service(spark, raw_green(spark, [{}, {BATCH: None}]), "green", run_dir(spark, "test"))
+
+
+def test_line_feeds_at_the_end_are_bad(spark):
+    raw = raw_green(spark, [{"fare_amount": "7\n", "VendorID": "1\n", "lpep_pickup_datetime": "2019-01-01 00:00:00\n"}])
+    found = bad_field_flags(raw, "green").first()
+    assert found.fare_amount and found.VendorID and found.lpep_pickup_datetime
+
+
 def test_preview_puts_missing_fields_first(spark):
     raw = raw_green(spark, [{"PULocationID": p} for p in ("7", "NA", "10")])
     shown = quality.preview_batch_rows(raw, "green", 2).orderBy("position").collect()
