@@ -6,7 +6,10 @@ together. A document's candidates are its neighbours with a long common prefix.
 longer the further away the neighbour is: sparse regions are searched at a shallow depth, dense ones
 at a deeper one, and no region is ever paired up as a whole.
 
-Candidates that look similar form rough clusters. Inside these, all links are decided on full sets.
+Links are decided on full sets, in cells of bounded size. Candidates that hang together and fit one
+cell meet there. Larger clusters are cut into cells along a few trees first, which joins copies of the
+same text. Then only candidates that are still apart meet, so a document is sent as often as it has
+such candidates, not as often as its cluster has cells.
 """
 
 from __future__ import annotations
@@ -16,24 +19,27 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.llm.components import components, local_roots
 from farebox.llm.texts import WordHashes, as_bytes, checkpointed, shingle_set
 
-#: Values in a signature, of a byte each.
-SIGNATURE = 64
+#: Values in a signature, of a byte each. A sketch holds half a byte of each.
+SIGNATURE = 128
 #: Trees of the forest, the values that neighbours share at least, and those that a tree sorts by.
-TREES, SHARED, DEPTH = 16, 4, 8
+TREES, SHARED, DEPTH = 32, 4, 8
 #: Neighbours this near need SHARED values in common; one more each time the distance doubles.
 NEAR = 64
-#: Part of the signature that must agree to compare full sets. Similar sets (0.8) fall below it once in thousands of pairs.
-LIKELY = 0.62
-#: Documents whose full sets one task compares.
-CELL = 1024
-
-FINGERPRINT = pa.struct([("n_shingles", pa.int64()), ("set_id", pa.binary()), ("signature", pa.binary())])
+#: Part of the sketch that must agree to compare full sets. Similar sets (0.8) fall below it about twice in 100,000 pairs.
+LIKELY = 0.67
+#: Documents, and bytes of text, that one cell holds. A longer text has a cell of its own.
+CELL, CELL_BYTES = 1024, 16_000_000
+#: Trees along which large clusters are cut into cells.
+CUTS = (0, 11, 22)
+
+FINGERPRINT = pa.struct([("n_shingles", pa.int64()), ("set_id", pa.binary()), ("signature", pa.binary()), ("sketch", pa.binary())])
 _FACTORS = np.random.default_rng(20).integers(1, 2**63, SIGNATURE, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -45,6 +51,12 @@ def signature(shingles: np.ndarray) -> bytes:
     return (least ^ (least >> np.uint64(29))).astype(np.uint8).tobytes()
 
 
+def sketch(values: bytes) -> bytes:
+    """The lower half of each byte of a signature, two to a byte."""
+    low = np.frombuffer(values, np.uint8) & 15
+    return (low[::2] << 4 | low[1::2]).tobytes()
+
+
 def sets_of(texts: list[bytes], size: int, hashes: WordHashes) -> list[np.ndarray]:
     """The shingle set of each text, A-Z in lower case."""
     flat, starts = hashes.of([t.lower() for t in texts])
@@ -52,7 +64,7 @@ def sets_of(texts: list[bytes], size: int, hashes: WordHashes) -> list[np.ndarra
 
 
 def fingerprint(size: int):
-    """A function column: number of shingles, an id of the set, and its signature."""
+    """A function column: number of shingles, an id of the set, its signature and its sketch."""
 
     def of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         import xxhash
@@ -60,53 +72,68 @@ def fingerprint(size: int):
         hashes = WordHashes()
         for batch in batches:
             sets = sets_of(as_bytes(batch), size, hashes)
-            columns = [len(s) for s in sets], [xxhash.xxh3_128_digest(s.tobytes()) for s in sets], [signature(s) for s in sets]
+            signatures = [signature(s) for s in sets]
+            columns = [len(s) for s in sets], [xxhash.xxh3_128_digest(s.tobytes()) for s in sets], signatures, [sketch(s) for s in signatures]
             yield pa.StructArray.from_arrays([pa.array(c, f.type) for c, f in zip(columns, FINGERPRINT, strict=True)], fields=list(FINGERPRINT))
 
-    return F.arrow_udf(of, "n_shingles long, set_id binary, signature binary").asNondeterministic()
+    return F.arrow_udf(of, "n_shingles long, set_id binary, signature binary, sketch binary").asNondeterministic()
 
 
-def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Links (a, b) that join likely neighbours of sorted rows (tree, prefix, doc_id, signature)."""
+def neighbours(batches: Iterator[pa.RecordBatch], *names: str) -> Iterator[tuple[list[np.ndarray], np.ndarray, np.ndarray]]:
+    """Columns ``names`` of sorted rows (see :func:`in_trees`), and the positions of each two likely neighbours."""
     furthest = NEAR << (DEPTH - SHARED)
-    kept: tuple[np.ndarray, ...] | None = None
+    kept: list[np.ndarray] | None = None
     for batch in batches:
         if not batch.num_rows:
             continue
-        tree, ids = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("tree", "doc_id"))
-        prefix = np.frombuffer(b"".join(batch.column("prefix").to_pylist()), np.uint8).reshape(-1, DEPTH)
-        values = np.frombuffer(b"".join(batch.column("signature").to_pylist()), np.uint8).reshape(-1, SIGNATURE)
-        rows = (tree, ids, prefix, values)
+        rows = [batch.column(c).to_numpy(zero_copy_only=False) for c in (*names, "tree")]
+        rows += [np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8).reshape(batch.num_rows, -1) for c in ("prefix", "sketch")]
         if kept is not None:
-            rows = tuple(np.concatenate(x) for x in zip(kept, rows, strict=True))
-        tree, ids, prefix, values = rows
+            rows = [np.concatenate(x) for x in zip(kept, rows, strict=True)]
+        *columns, tree, prefix, sketches = rows
         found = []
-        for away in range(1, min(furthest, len(ids) - 1) + 1):
+        for away in range(1, min(furthest, len(tree) - 1) + 1):
             depth = SHARED + max(0, (away - 1).bit_length() - NEAR.bit_length() + 1)
             near = np.flatnonzero((tree[away:] == tree[:-away]) & (prefix[away:, :depth] == prefix[:-away, :depth]).all(axis=1))
             if not len(near):
                 if depth == SHARED:
                     break
                 continue
-            near = near[(values[near] == values[near + away]).mean(axis=1) >= LIKELY]
+            unlike = sketches[near] ^ sketches[near + away]
+            agree = ((unlike < 16).sum(axis=1) + (unlike & 15 == 0).sum(axis=1)) / SIGNATURE
+            near = near[agree >= LIKELY]
             found.append(np.stack([near, near + away]))
-        kept = tuple(x[-furthest:] for x in rows)
+        kept = [x[-furthest:] for x in rows]
         if found:
-            a, b = np.concatenate(found, axis=1)
-            root = local_roots(len(ids), a, b)
-            linked = np.flatnonzero(root != np.arange(len(ids)))
-            yield pa.RecordBatch.from_arrays([pa.array(ids[linked]), pa.array(ids[root[linked]])], ["a", "b"])
-
-
-def candidates(sets: DataFrame) -> DataFrame:
-    """Links (a, b) between the documents of ``sets`` (doc_id, signature) that lie close in some tree."""
-    step = SIGNATURE // TREES
-    trees = sets.withColumn("tree", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))))
-    around = F.concat("signature", "signature")
-    trees = trees.withColumn("prefix", around.substr(F.col("tree") * step + 1, F.lit(DEPTH)))
-    order = ["tree", "prefix", "signature", "doc_id"]
+            yield columns, *np.concatenate(found, axis=1)
+
+
+def rough_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links (a, b) that join likely neighbours."""
+    for (ids,), a, b in neighbours(batches, "doc_id"):
+        root = local_roots(len(ids), a, b)
+        linked = np.flatnonzero(root != np.arange(len(ids)))
+        yield pa.RecordBatch.from_arrays([pa.array(ids[linked]), pa.array(ids[root[linked]])], ["a", "b"])
+
+
+def apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Documents with a likely neighbour that no link has reached and no cell has compared, with both cells (one, two)."""
+    for (ids, roots, cells), a, b in neighbours(batches, "doc_id", "root", "cell"):
+        left = (roots[a] != roots[b]) & (cells[a] != cells[b])
+        a, b = a[left], b[left]
+        one, two = np.minimum(cells[a], cells[b]), np.maximum(cells[a], cells[b])
+        rows = np.unique(np.stack([np.r_[ids[a], ids[b]], np.r_[one, one], np.r_[two, two]]), axis=1)
+        yield pa.RecordBatch.from_arrays([pa.array(r) for r in rows], ["doc_id", "one", "two"])
+
+
+def in_trees(sets: DataFrame, trees: range | tuple[int, ...], *first: str) -> DataFrame:
+    """``sets`` (doc_id, signature, sketch and more) once for each tree, in its order, within ``first`` if given."""
+    rows = sets.withColumn("tree", F.explode(F.array(*map(F.lit, trees))))
+    start = F.col("tree") * (SIGNATURE // TREES) + 1
+    rows = rows.withColumn("prefix", F.concat("signature", "signature").substr(start, F.lit(DEPTH))).drop("signature")
+    order = ["tree", *first, "prefix", "sketch", "doc_id"]
     # a range of the order for each task splits even a region that holds much of the corpus
-    return trees.repartitionByRange(*order).sortWithinPartitions(*order).select(*order).mapInArrow(neighbours, "a long, b long")
+    return rows.repartitionByRange(*order).sortWithinPartitions(*order)
 
 
 def similar_pairs(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -129,16 +156,8 @@ def similar_pairs(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.
     return a[a < b], b[a < b]
 
 
-def confirmed(docs: DataFrame, clusters: DataFrame, size: int, percent: int) -> DataFrame:
-    """Links (a, b) that join similar documents within each cluster (node, root), decided on full sets.
-
-    A cluster of more than CELL documents is dealt into parts, and each two parts meet in one task.
-    """
-    parts = clusters.groupBy("root").agg(F.when(F.count("*") > CELL, F.ceil(2 * F.count("*") / CELL)).otherwise(1).cast("int").alias("parts"))
-    rows = clusters.join(parts, "root").withColumn("part", F.pmod(F.xxhash64("node"), "parts").cast("int"))
-    other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    rows = rows.withColumn("other", other).select("node", "root", F.least("part", "other").alias("one"), F.greatest("part", "other").alias("two"))
-    texts = docs.select("doc_id", "text").join(rows, F.col("doc_id") == F.col("node"))
+def compared(members: DataFrame, cells: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links (a, b) that join similar documents of each cell (one, two), decided on full sets."""
 
     def links(cell: pd.DataFrame) -> pd.DataFrame:
         ids = cell["doc_id"].to_numpy()
@@ -147,7 +166,52 @@ def confirmed(docs: DataFrame, clusters: DataFrame, size: int, percent: int) ->
         linked = root != np.arange(len(ids))
         return pd.DataFrame({"a": ids[linked], "b": ids[root[linked]]})
 
-    return texts.select("doc_id", "text", "root", "one", "two").groupBy("root", "one", "two").applyInPandas(links, "a long, b long")
+    texts = members.select("doc_id", "text").join(cells, "doc_id")
+    return texts.groupBy("one", "two").applyInPandas(links, "a long, b long")
+
+
+def cut(most: int, most_bytes: int):
+    """A function of sorted rows that deals them into cells (doc_id, cell, home).
+
+    The document that opens a cell also ends the one before, so that links run on from cell to cell.
+    ``home`` marks one cell for each document.
+    """
+
+    def cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        number, last, held, held_bytes = TaskContext.get().partitionId() << 33, None, 0, 0
+        for batch in batches:
+            rows = []
+            for doc_id, tree, root, size in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "tree", "root", "size")), strict=True):
+                full = held == most or held_bytes + size > most_bytes
+                if full and last == (tree, root) and size <= most_bytes:
+                    rows.append((doc_id, number, False))
+                if full or last != (tree, root):
+                    number, last, held, held_bytes = number + 1, (tree, root), 0, 0
+                rows.append((doc_id, number, tree == CUTS[0]))
+                held, held_bytes = held + 1, held_bytes + size
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows, strict=True)], ["doc_id", "cell", "home"])
+
+    return cells
+
+
+def confirmed(members: DataFrame, sets: DataFrame, size: int, percent: int) -> DataFrame:
+    """Links (a, b) between similar documents among ``members`` (doc_id, text, and root, the cluster of likely candidates)."""
+    sized = members.select("doc_id", "root", F.octet_length("text").alias("size"))
+    fits = (F.count("*") <= CELL) & (F.sum("size") <= CELL_BYTES)
+    sized = checkpointed(sized.join(sized.groupBy("root").agg(fits.alias("fits")), "root"))
+    cells = sized.where("fits").select("doc_id", F.col("root").alias("one"), F.lit(None).cast("long").alias("two"))
+    large = sized.where("not fits").drop("fits").join(sets.select("doc_id", "signature", "sketch"), "doc_id")
+    if sized.where("not fits").isEmpty():
+        return compared(members, cells, size, percent)
+    runs = checkpointed(in_trees(large, CUTS, "root").mapInArrow(cut(CELL, CELL_BYTES), "doc_id long, cell long, home boolean"))
+    cells = cells.unionByName(runs.select("doc_id", F.col("cell").alias("one"), F.col("cell").alias("two")))
+    links = checkpointed(compared(members, cells, size, percent))
+    joined = components(links).withColumnRenamed("node", "doc_id")
+    placed = large.drop("root", "size").join(runs.where("home").drop("home"), "doc_id").join(joined, "doc_id", "left")
+    placed = placed.withColumn("root", F.coalesce("root", "doc_id"))
+    left = in_trees(placed, range(TREES)).mapInArrow(apart, "doc_id long, one long, two long").distinct()
+    return links.unionByName(compared(members, left, size, percent))
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -162,9 +226,12 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     rows = checkpointed(rows)
     own = F.when(F.col("n_shingles") > 0, F.col("set_id")).otherwise(F.col("doc_id").cast("string").cast("binary"))
     rows = rows.withColumn("set_id", own)
-    sets = checkpointed(rows.groupBy("set_id").agg(F.min(F.struct("doc_id", "n_shingles", "signature")).alias("s")).select("set_id", "s.*"))
-    clusters = components(candidates(sets.where("n_shingles > 0").select("doc_id", "signature")))
-    similar = components(confirmed(docs, clusters, size, percent))
+    sets = rows.groupBy("set_id").agg(F.min(F.struct("doc_id", "n_shingles", "signature", "sketch")).alias("s"))
+    sets = checkpointed(sets.select("set_id", "s.*"))
+    filled = sets.where("n_shingles > 0").select("doc_id", "signature", "sketch")
+    clusters = components(in_trees(filled, range(TREES)).mapInArrow(rough_links, "a long, b long"))
+    members = checkpointed(docs.select("doc_id", "text").join(clusters.withColumnRenamed("node", "doc_id"), "doc_id"))
+    similar = components(confirmed(members, filled, size, percent))
     found = sets.join(similar, F.col("doc_id") == F.col("node"), "left").select("set_id", F.coalesce("root", "doc_id").alias("component_id"))
     return rows.join(found, "set_id").select("doc_id", "n_shingles", "component_id", (F.col("doc_id") == F.col("component_id")).alias("kept"))
 

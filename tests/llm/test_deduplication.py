@@ -61,6 +61,41 @@ def test_dense_group_is_one_component(spark):
     assert {r.component_id for r in found.collect()} == {0}
 
 
+def test_template_pages(spark, monkeypatch):
+    # made-up pages that are about half alike; every tenth has a near copy, the first has more copies than
+    # a cell holds, and two texts are longer than a cell
+    monkeypatch.setattr(near_dedup, "CELL", 40)
+    monkeypatch.setattr(near_dedup, "CELL_BYTES", 60_000)
+    frame, texts = prose(1, 140).split(), {}
+    for i in range(0, 1200, 2):
+        own = prose(100 + i, 60).split()
+        texts[i] = frame[:70] + own + frame[70:]
+        if i % 20 == 0:
+            texts[i + 1] = [*texts[i][:100], "changed", *texts[i][101:]]
+    for i in range(1200, 1400):
+        texts[i] = [*texts[0][: i - 1200], f"copy{i}", *texts[0][i - 1200 :]]
+    texts[1400] = prose(7, 15_000).split()
+    texts[1401] = [*texts[1400][:9000], "changed", *texts[1400][9000:]]
+    sets = {i: {tuple(t[j : j + 5]) for j in range(len(t) - 4)} for i, t in texts.items()}
+    root = {i: i for i in texts}
+
+    def top(i):
+        while root[i] != i:
+            i = root[i]
+        return i
+
+    for a in texts:
+        for b in texts:
+            if a < b and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                one, two = sorted((top(a), top(b)))
+                root[two] = one
+    expected = {i: top(i) for i in texts}
+    rows = spark.createDataFrame([(i, " ".join(t)) for i, t in texts.items()], "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in near_dedup.near_duplicates(rows).collect()}
+    assert len({*expected.values()}) < len(texts) - 250
+    assert found == expected
+
+
 def prose(seed, words):
     chosen = random.Random(seed)
     return " ".join("".join(chosen.choices("abcdefghij", k=5)) for _ in range(words))
