@@ -108,12 +108,23 @@ def neighbours(batches: Iterator[pa.RecordBatch], *names: str) -> Iterator[tuple
             yield columns, *np.concatenate(found, axis=1)
 
 
+def stars(ids: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links that join what the pairs of positions (a, b) join: from each document to the smallest id it reaches.
+
+    Trees and cells that hold the same group then make the same links, which count once.
+    """
+    root = local_roots(len(ids), a, b)
+    smallest = ids.copy()
+    np.minimum.at(smallest, root, ids)
+    smallest = smallest[root]
+    linked = ids != smallest
+    return ids[linked], smallest[linked]
+
+
 def rough_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links (a, b) that join likely neighbours."""
     for (ids,), a, b in neighbours(batches, "doc_id"):
-        root = local_roots(len(ids), a, b)
-        linked = np.flatnonzero(root != np.arange(len(ids)))
-        yield pa.RecordBatch.from_arrays([pa.array(ids[linked]), pa.array(ids[root[linked]])], ["a", "b"])
+        yield pa.RecordBatch.from_arrays([pa.array(x) for x in stars(ids, a, b)], ["a", "b"])
 
 
 def apart(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -160,11 +171,8 @@ def compared(members: DataFrame, cells: DataFrame, size: int, percent: int) -> D
     """Links (a, b) that join similar documents of each cell (one, two), decided on full sets."""
 
     def links(cell: pd.DataFrame) -> pd.DataFrame:
-        ids = cell["doc_id"].to_numpy()
-        a, b = similar_pairs(sets_of([t.encode() for t in cell["text"]], size, WordHashes()), percent)
-        root = local_roots(len(ids), a, b)
-        linked = root != np.arange(len(ids))
-        return pd.DataFrame({"a": ids[linked], "b": ids[root[linked]]})
+        pairs = similar_pairs(sets_of([t.encode() for t in cell["text"]], size, WordHashes()), percent)
+        return pd.DataFrame(dict(zip("ab", stars(cell["doc_id"].to_numpy(), *pairs), strict=True)))
 
     texts = members.select("doc_id", "text").join(cells, "doc_id")
     return texts.groupBy("one", "two").applyInPandas(links, "a long, b long")
