@@ -37,35 +37,38 @@ def zone_balances(trips: DataFrame, positions: DataFrame) -> DataFrame:
 def cheapest_moves(spare: np.ndarray, needed: np.ndarray, miles: np.ndarray) -> np.ndarray:
     """How many cabs go from each zone with spare ones to each that needs some, at the least total distance.
 
-    Cabs are sent along the shortest way, one way after another. A way may undo earlier moves.
+    Each step finds the shortest ways from zones with spare cabs to all others, and sends cabs along all that lead
+    to a need. A way may undo earlier moves. As all ways are shortest ones, no later change to the moves could save miles.
     """
     spare, needed, moves = spare.copy(), needed.copy(), np.zeros(miles.shape, np.int64)
+    givers, takers = map(np.arange, miles.shape)
     while spare.any():
         left, reached = np.where(spare > 0, 0.0, np.inf), np.full(len(needed), np.inf)
         undone, sender = np.full(len(spare), -1), np.full(len(needed), -1)
         while True:
             there = left[:, None] + miles
-            closer = there.min(axis=0) < reached - LEAST_SAVING
-            sender[closer], reached[closer] = there.argmin(axis=0)[closer], there.min(axis=0)[closer]
+            nearest = there.argmin(axis=0)
+            closer = there[nearest, takers] < reached - LEAST_SAVING
+            sender[closer], reached[closer] = nearest[closer], there[nearest, takers][closer]
             back = np.where(moves > 0, reached - miles, np.inf)
-            closer = back.min(axis=1) < left - LEAST_SAVING
+            nearest = back.argmin(axis=1)
+            closer = back[givers, nearest] < left - LEAST_SAVING
             if not closer.any():
                 break
-            undone[closer], left[closer] = back.argmin(axis=1)[closer], back.min(axis=1)[closer]
-        last = np.where(needed > 0, reached, np.inf).argmin()
-        sent, taken_back = [(sender[last], last)], []
-        while undone[sent[-1][0]] >= 0:
-            start = sent[-1][0]
-            taken_back.append((start, undone[start]))
-            sent.append((sender[undone[start]], undone[start]))
-        first = sent[-1][0]
-        cabs = min(spare[first], needed[last], *(moves[m] for m in taken_back))
-        for move in sent:
-            moves[move] += cabs
-        for move in taken_back:
-            moves[move] -= cabs
-        spare[first] -= cabs
-        needed[last] -= cabs
+            undone[closer], left[closer] = nearest[closer], back[givers, nearest][closer]
+        for last in np.flatnonzero(needed):
+            sent, taken_back = [(sender[last], last)], []
+            while (taker := undone[sent[-1][0]]) >= 0:
+                taken_back.append((sent[-1][0], taker))
+                sent.append((sender[taker], taker))
+            first = sent[-1][0]
+            cabs = min(spare[first], needed[last], *(moves[m] for m in taken_back))
+            for move in sent:
+                moves[move] += cabs
+            for move in taken_back:
+                moves[move] -= cabs
+            spare[first] -= cabs
+            needed[last] -= cabs
     return moves
 
 
