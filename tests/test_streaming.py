@@ -11,8 +11,8 @@ from farebox.plans.loads import landed_lines
 from farebox.plans.questions import zone_revenue_ranking
 from farebox.plans.reports import hourly_pickups
 from farebox.plans.trips import TripSource
-from farebox.sources.records import read_records
-from farebox.specs import BATCH, spec
+from farebox.sources.records import read_records, record_path, record_schema, zone_path
+from farebox.specs import AMOUNT, BATCH, SERVICES, TEXT, TIME, WHOLE, spec
 from farebox.streaming import jobs
 
 from sql_comparison import rows_of, same_rows
@@ -90,3 +90,21 @@ def test_running_totals_match_batch(spark, odd):
     src = TripSource(spark, odd)
     want = zone_revenue_ranking(src.trips(("green", "yellow"), ["dropoff_location_id", "total_amount"]), src.zones())
     same_rows(rows_of(jobs.run_stream_zone_revenue(spark, odd)), [(r.zo, r.total) for r in want.collect()])
+
+
+def _tables_of_many_files(spark):
+    """Record tables that are folders of files: three lines a service, two of them equal, made up for the test."""
+    root = tempfile.mkdtemp(prefix="farebox-folders-")
+    for service in SERVICES:
+        lines = []
+        for zone in ("1", "2", "2"):
+            values = {TEXT: "N", WHOLE: zone, AMOUNT: "2.5", TIME: "2019-03-05 10:20:00"}
+            lines.append((f"{service}_tripdata_2019-03.csv.gz", *[values[kind] for _, kind in spec(service).raw]))
+        spark.createDataFrame(lines, record_schema(service)).repartition(3).write.parquet(record_path(root, service))
+    spark.createDataFrame([(1, "First"), (2, "Second")], "LocationID int, Zone string").write.parquet(zone_path(root))
+    return root
+
+
+def test_dedup_reads_tables_of_many_files(spark):
+    got = jobs.run_stream_dedup_records(spark, _tables_of_many_files(spark)).select("PULocationID").collect()
+    assert sorted(r[0] for r in got) == ["1", "2"]
