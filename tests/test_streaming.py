@@ -108,3 +108,8 @@ def _tables_of_many_files(spark):
 def test_dedup_reads_tables_of_many_files(spark):
     got = jobs.run_stream_dedup_records(spark, _tables_of_many_files(spark)).select("PULocationID").collect()
     assert sorted(r[0] for r in got) == ["1", "2"]
+
+
+def test_hourly_pickups_read_tables_of_many_files(spark):
+    got = jobs.run_stream_hourly_pickups(spark, _tables_of_many_files(spark)).collect()
+    assert sorted((r.service, r.window_start.hour, r.trips) for r in got) == [(s, 10, 2) for s in SERVICES]
