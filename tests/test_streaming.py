@@ -113,3 +113,8 @@ def test_dedup_reads_tables_of_many_files(spark):
 def test_hourly_pickups_read_tables_of_many_files(spark):
     got = jobs.run_stream_hourly_pickups(spark, _tables_of_many_files(spark)).collect()
     assert sorted((r.service, r.window_start.hour, r.trips) for r in got) == [(s, 10, 2) for s in SERVICES]
+
+
+def test_landing_reads_tables_of_many_files(spark):
+    got = jobs.run_stream_land_new_files(spark, _tables_of_many_files(spark)).collect()
+    assert sorted((r.service, r.year, r.month, r.lines) for r in got) == [(s, 2019, 3, 3) for s in SERVICES]
