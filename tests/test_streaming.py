@@ -118,3 +118,8 @@ def test_hourly_pickups_read_tables_of_many_files(spark):
 def test_landing_reads_tables_of_many_files(spark):
     got = jobs.run_stream_land_new_files(spark, _tables_of_many_files(spark)).collect()
     assert sorted((r.service, r.year, r.month, r.lines) for r in got) == [(s, 2019, 3, 3) for s in SERVICES]
+
+
+def test_zone_revenue_reads_tables_of_many_files(spark):
+    got = jobs.run_stream_zone_revenue(spark, _tables_of_many_files(spark)).collect()
+    assert sorted((r.zo, r.total) for r in got) == [("First", 5.0), ("Second", 5.0)]
