@@ -44,3 +44,8 @@ def _cleaned_again(result):
 def test_fare_model_cleans_records_once(spark, tables):
     result = learning.run_fare_model(spark, tables)
     assert result.count() == 16 and not _cleaned_again(result)
+
+
+def test_tip_classifier_cleans_records_once(spark, tables):
+    result = learning.run_tip_classifier(spark, tables)
+    assert result.count() == 16 and not _cleaned_again(result)
