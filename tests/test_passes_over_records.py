@@ -49,3 +49,8 @@ def test_fare_model_cleans_records_once(spark, tables):
 def test_tip_classifier_cleans_records_once(spark, tables):
     result = learning.run_tip_classifier(spark, tables)
     assert result.count() == 16 and not _cleaned_again(result)
+
+
+def test_anomaly_scores_clean_records_once(spark, tables):
+    result = learning.run_trip_anomaly_scores(spark, tables)
+    assert result.count() == 96 and not _cleaned_again(result)
