@@ -54,3 +54,11 @@ def test_tip_classifier_cleans_records_once(spark, tables):
 def test_anomaly_scores_clean_records_once(spark, tables):
     result = learning.run_trip_anomaly_scores(spark, tables)
     assert result.count() == 96 and not _cleaned_again(result)
+
+
+def test_zone_clusters_clean_records_once(spark, tables):
+    from farebox.plans.trips import TripSource
+
+    trips = TripSource(spark, tables).trips(columns=["pickup_location_id", "pickup_time"])
+    result = learning.zone_clusters(trips, k=2)
+    assert [tuple(r)[::2] for r in result.collect()] == [(1, 144)] and not _cleaned_again(result)
