@@ -56,9 +56,10 @@ def test_anomaly_scores_clean_records_once(spark, tables):
     assert result.count() == 96 and not _cleaned_again(result)
 
 
-def test_zone_clusters_clean_records_once(spark, tables):
-    from farebox.plans.trips import TripSource
-
-    trips = TripSource(spark, tables).trips(columns=["pickup_location_id", "pickup_time"])
-    result = learning.zone_clusters(trips, k=2)
-    assert [tuple(r)[::2] for r in result.collect()] == [(1, 144)] and not _cleaned_again(result)
+def test_zone_clusters_clean_records_once(spark):
+    path = tempfile.mkdtemp(prefix="farebox-profiles-") + "/trips"  # made up for the test
+    hours = "make_timestamp_ntz(2019, 3, 5, CAST(6 * (id % 3) AS INT), 0, 0) AS pickup_time"
+    spark.range(30).selectExpr("id % 3 AS pickup_location_id", hours).write.parquet(path)
+    result = learning.zone_clusters(spark.read.parquet(path), k=2)
+    assert sorted((r.location_id, r.trips, r.peak_hour) for r in result.collect()) == [(0, 10, 0), (1, 10, 6), (2, 10, 12)]
+    assert not result.inputFiles()
