@@ -21,7 +21,7 @@ from farebox.operators.tables import BatchTable
 from farebox.plans.quality import cleaning_audit, quarantine_counts, rejected_rows
 from farebox.plans.curated_trips_sql import CURATED_TRIPS_SQL
 from farebox.plans.trips import TripSource, union_all
-from farebox.session import run_dir
+from farebox.session import open_files, run_dir
 from farebox.sources.exports import LANDED, check_exports, export_manifest, read_exports
 from farebox.sources.records import read_records, typed_records
 from farebox.specs import BATCH, SERVICES, ZONE_TABLE_NAME, spec
@@ -210,13 +210,14 @@ def land_records(spark: SparkSession, raw: DataFrame, service: str, root: str) -
     """
     path = f"{root.rstrip('/')}/landed/{service}"
     typed = typed_records(raw, service)
-    (
-        typed.withColumns({"year": batch_year(F.col(BATCH)), "month": batch_month(F.col(BATCH))})
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("year", "month")
-        .parquet(path)
-    )
+    with open_files(spark, 2):  # a task that reads one export has one month
+        (
+            typed.withColumns({"year": batch_year(F.col(BATCH)), "month": batch_month(F.col(BATCH))})
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("year", "month")
+            .parquet(path)
+        )
     return path
 
 

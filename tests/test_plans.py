@@ -1,8 +1,13 @@
 """Physical plans: broadcast zone joins, top-k without a full sort, no Python in the hot path,
 pushed-down scans, and one shared dedup shuffle for curation with a batch mode."""
 
+from pyspark.sql import DataFrameWriter
+
 from farebox.plans import questions
+from farebox.plans.loads import land_records
 from farebox.plans.trips import TripSource
+from farebox.session import OPEN_FILES_KEY
+from farebox.sources.records import read_records
 
 
 def plan_text(df) -> str:
@@ -31,3 +36,17 @@ def test_curation_reuses_its_dedup_shuffle(spark, sf001):
 def test_zone_scan_reads_only_needed_columns(spark, sf001):
     text = plan_text(questions.run_top_revenue_zone(spark, sf001))
     assert "ReadSchema: struct<LocationID:bigint,Zone:string>" in text
+
+
+def test_landing_writes_rows_as_they_come(spark, sf001, tmp_path, monkeypatch):
+    before, during, write = spark.conf.get(OPEN_FILES_KEY), [], DataFrameWriter.parquet
+
+    def noted(self, *args, **options):
+        during.append(int(spark.conf.get(OPEN_FILES_KEY)))
+        return write(self, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    records = read_records(spark, sf001, "green")
+    path = land_records(spark, records, "green", str(tmp_path))
+    assert during and min(during) > 0 and spark.conf.get(OPEN_FILES_KEY) == before
+    assert spark.read.parquet(path).count() == records.count()
