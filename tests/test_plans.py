@@ -3,6 +3,7 @@ pushed-down scans, and one shared dedup shuffle for curation with a batch mode."
 
 from pyspark.sql import DataFrameWriter
 
+from farebox.operators.cleaning import distinct_by
 from farebox.plans import questions
 from farebox.plans.loads import land_records
 from farebox.plans.trips import TripSource
@@ -38,6 +39,20 @@ def test_zone_scan_reads_only_needed_columns(spark, sf001):
     assert "ReadSchema: struct<LocationID:bigint,Zone:string>" in text
 
 
+def test_questions_about_few_columns_do_not_shuffle_whole_rows(spark, sf001):
+    """Whole rows are grouped as ``_row``; here only the columns asked for and two hashes are."""
+    source = TripSource(spark, sf001)
+    for trips in (source.trips(("green", "yellow"), ["passengers"]),):
+        plan = trips._jdf.queryExecution().optimizedPlan().toString()
+        assert "xxhash64" in plan and "_row" not in plan
+
+
+def test_distinct_rows_by_hash_tell_missing_fields_apart(spark):
+    rows = [(None, 1, 0.0), (1, None, 0.0), (1, None, -0.0), (None, None, 0.0), (None, 1, None), (None, 1, None)]  # made up
+    found = distinct_by(spark.createDataFrame(rows, "a long, b long, c double"), ["a", "b", "c"], ["a"]).collect()
+    assert sorted(str(r.a) for r in found) == ["1", "None", "None", "None"]
+
+
 def test_landing_writes_rows_as_they_come(spark, sf001, tmp_path, monkeypatch):
     before, during, write = spark.conf.get(OPEN_FILES_KEY), [], DataFrameWriter.parquet
 
