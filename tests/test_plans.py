@@ -42,7 +42,7 @@ def test_zone_scan_reads_only_needed_columns(spark, sf001):
 def test_questions_about_few_columns_do_not_shuffle_whole_rows(spark, sf001):
     """Whole rows are grouped as ``_row``; here only the columns asked for and two hashes are."""
     source = TripSource(spark, sf001)
-    for trips in (source.trips(("green", "yellow"), ["passengers"]),):
+    for trips in (source.trips(("green", "yellow"), ["passengers"]), source.distinct_trips(["pickup_time"])):
         plan = trips._jdf.queryExecution().optimizedPlan().toString()
         assert "xxhash64" in plan and "_row" not in plan
 
