@@ -67,8 +67,8 @@ def repeated_lines(typed: DataFrame, service: str) -> DataFrame:
 
 def batch_rate_code_mode(typed: DataFrame, service: str) -> DataFrame:
     """Per batch: the rate code used to fill missing codes and how many rows carry it."""
-    rows = deduplicated(typed, service)
     column = spec(service).rate_code
+    rows = deduplicated(typed, service, [column])
     modes = batch_mode(rows, column)
     all_batches = rows.select(BATCH).distinct()
     return all_batches.join(modes, BATCH, "left").select(
